@@ -126,7 +126,7 @@ def receipt_name_collisions(receipts: DataFrame) -> DataFrame:
 
 def tenant_folder(path: Column) -> Column:
     """The second folder of a receipt path (``/inbound/{tenant}/...``)."""
-    return F.split(path, "/").getItem(2)
+    return F.get(F.split(path, "/"), 2)
 
 
 def receipt_lines(files: DataFrame, tenants: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     ok = F.size(parts) == len(RECEIPT_FIELDS)
     return lines.select(
         "*",
-        *[F.when(ok, parts.getItem(i)).alias(f) for i, f in enumerate(RECEIPT_FIELDS)],
+        *[F.when(ok, F.get(parts, i)).alias(f) for i, f in enumerate(RECEIPT_FIELDS)],
         ok.alias("_ok"),
     )
 
