@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderweave.operators import numbering, results, shipments
@@ -182,3 +182,64 @@ def reconcile_shipments(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose status disagrees with the shipments, double shipments, changed shipments."""
     t = Tables(spark, base)
     return shipments.reconcile_shipments(t.order_tb, t.shipment_tb)
+
+
+SCHEDULE_ANCHOR = "2000-01-01 00:00:00"  # ticks of the dispatch timer are counted from this instant
+
+
+def scheduled_runs(order_tb: DataFrame, every_minutes: int = 5, cap: int = RUN_CAP_ROWS) -> DataFrame:
+    """Replay the dispatch timer over the order table as if every order arrived unsent.
+
+    An order is first read by the first run at or after its create_time.
+    Accepted orders ship in that run; skipped orders stay pending and are
+    read again by every later run, so a run's skips are the tenant's
+    cumulative skips so far.  The result is computed in closed form from
+    per-run arrival counts (one running sum per tenant over its runs), not
+    by stepping through runs.  ``capped`` marks runs whose reads would exceed
+    the per-run cap; there ``shipped`` is what fits under the cap, and later
+    runs of that tenant are an upper bound.
+
+    Columns: run_at, tenant_key, shipped, skipped, missing_key,
+    missing_address, read, capped.  One row per tenant and run that saw new
+    orders arrive.
+    """
+    anchor = F.lit(SCHEDULE_ANCHOR).cast("timestamp_ntz")
+    period = every_minutes * 60
+    seconds = F.timestamp_diff("SECOND", anchor, F.col("create_time"))
+    tick = F.ceil(seconds / F.lit(period)).cast("bigint") * period
+    screened = shipments.screen_pending(
+        order_tb.dropDuplicates(["order_id", "tenant_key"]).select(
+            "tenant_key", "order_id", "item_id", "address", "create_time"
+        )
+    ).withColumn("run_at", F.timestamp_add("SECOND", tick, anchor))
+    per_run = screened.groupBy("tenant_key", "run_at").agg(
+        F.count(F.when(F.col("outcome") == shipments.ACCEPTED, 1)).alias("_accepted"),
+        F.count(F.when(F.col("outcome") == shipments.MISSING_ORDER_KEY, 1)).alias("_new_key"),
+        F.count(F.when(F.col("outcome") == shipments.MISSING_SHIPPING_ADDRESS, 1)).alias("_new_addr"),
+    )
+    # a tenant's runs with arrivals are few (one per timer tick at most), so this window is small
+    upto = Window.partitionBy("tenant_key").orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_run.select(
+        "tenant_key",
+        "run_at",
+        "_accepted",
+        F.sum("_new_key").over(upto).alias("missing_key"),
+        F.sum("_new_addr").over(upto).alias("missing_address"),
+    )
+    skipped = F.col("missing_key") + F.col("missing_address")
+    room = F.greatest(F.lit(cap) - skipped, F.lit(0))
+    return cum.select(
+        "run_at",
+        "tenant_key",
+        F.least("_accepted", room).cast("bigint").alias("shipped"),
+        skipped.cast("bigint").alias("skipped"),
+        F.col("missing_key").cast("bigint").alias("missing_key"),
+        F.col("missing_address").cast("bigint").alias("missing_address"),
+        F.least(F.col("_accepted") + skipped, F.lit(cap)).cast("bigint").alias("read"),
+        (F.col("_accepted") + skipped > cap).alias("capped"),
+    )
+
+
+def scheduled_dispatch_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Per five-minute dispatch run and tenant: what was shipped and skipped over the whole period."""
+    return scheduled_runs(Tables(spark, base).order_tb)
