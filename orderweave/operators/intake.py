@@ -55,13 +55,19 @@ _ASCII_BLANK = r"\A[\t\n\x0B\f\r\x1C-\x1F ]*\z"
 _TEXT_BLANK = r"\A\p{javaWhitespace}*\z"
 
 
-def decode_messages(messages: DataFrame, charset: str = SOURCE_CHARSET) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, charset: str = SOURCE_CHARSET, partitions: int | None = None
+) -> DataFrame:
     """One row per distinct ``msg_id`` with the decoded text or the error code.
 
     Empty or white-space bodies are ``EAI-1003``; bodies with any byte sequence
     that is not valid in ``charset`` are ``EAI-1004`` and never yield
-    replacement characters.
+    replacement characters.  With ``partitions``, the result is
+    hash-partitioned on ``msg_id`` into exactly that many partitions, so
+    every later per-message step can reuse the partitioning.
     """
+    if partitions:
+        messages = messages.repartition(partitions, "msg_id")
     distinct = messages.dropDuplicates(["msg_id"])
     payload = F.col("payload")
     text = strict_decode(payload, F.lit(charset))

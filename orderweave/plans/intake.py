@@ -15,6 +15,17 @@ Messages that pass get their matched rows numbered per tenant in
 (occurred_at, msg_id, header position, item position) order, continuing from
 the greatest stored order id.  Records are parsed once and persisted, since
 every later stage reads them.
+
+Partitioning: messages are hash-partitioned on ``msg_id`` once, when
+duplicates are dropped, and the decoded texts and shredded records are
+persisted with that partitioning.  Every later per-message step (violation
+numbering, header-item matching, skips, counts, result assembly) is a
+window, aggregate or join keyed by ``msg_id`` (plus the user id), so it runs
+on the co-located partitions without another shuffle of the records; the
+session allows joins to reuse a partitioning on a subset of their keys for
+this.  Tenant-level inputs (owner names, charsets, id counters) are
+broadcast after their size is checked.  Only the numbering step shuffles the
+order rows, by range, so one tenant's rows are split over many tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +38,7 @@ from pyspark.sql import functions as F
 
 from orderweave.operators import intake as ops
 from orderweave.operators import numbering, receipts, results, validation
+from orderweave.operators.sizing import broadcast_if_small
 from orderweave.session import configure
 from orderweave.sources.tables import Tables
 
@@ -44,10 +56,12 @@ class Intake:
 
     def __init__(self, spark: SparkSession, messages: DataFrame, order_tb: DataFrame, tenants: DataFrame):
         configure(spark)
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         self.spark = spark
         self.messages = messages
         self.order_tb = order_tb
-        self.tenants = tenants
+        self.tenants, self.tenants_small = broadcast_if_small(tenants)
+        self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @classmethod
     def from_tables(cls, spark: SparkSession, base: str) -> Intake:
@@ -57,7 +71,8 @@ class Intake:
     # -- parsing -----------------------------------------------------------------
     @cached_property
     def decoded(self) -> DataFrame:
-        return ops.decode_messages(self.messages)
+        decoded = ops.decode_messages(self.messages, partitions=self.partitions)
+        return decoded.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def shredded(self) -> DataFrame:
@@ -112,7 +127,9 @@ class Intake:
 
     @cached_property
     def order_counters(self) -> DataFrame:
-        return numbering.counters_for(self.decoded, self.order_tb, "order_id")
+        counters = numbering.counters_for(self.tenants, self.order_tb, "order_id")
+        # one row per tenants row, so it is as small as the checked tenants table
+        return F.broadcast(counters) if self.tenants_small else counters
 
     @cached_property
     def outcomes(self) -> DataFrame:

@@ -12,6 +12,7 @@ set here, in one place, by every job that needs them.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -23,13 +24,34 @@ CHARSET_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the charset settings to a live session and return it."""
+    """Apply the charset settings to a live session and return it.
+
+    Also makes this package importable by the Python workers that run the
+    Arrow-batched steps, by shipping it once per Spark context.
+    """
     for key, value in CHARSET_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add a zip of this package to the context's Python path (once per context)."""
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="orderweave-py-"), "orderweave")
+    shutil.make_archive(archive, "zip", root_dir=os.path.dirname(package_dir), base_dir="orderweave")
+    sc.addPyFile(archive + ".zip")
+    _SHIPPED.add(key)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
