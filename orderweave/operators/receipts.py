@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderweave.functions.charset import strict_decode
 from orderweave.functions.text import trim_controls
+from orderweave.operators.sizing import broadcast_if_small
 from orderweave.operators.validation import FILE_ENCODING, RECEIPT_FIELDS
 
 FILE_PREFIX = "RCPT"
@@ -132,32 +133,32 @@ def tenant_folder(path: Column) -> Column:
 def receipt_lines(files: DataFrame, tenants: DataFrame) -> DataFrame:
     """One row per line of each stored receipt file, with its format problem.
 
-    Columns: path, tenant_key, line_no, line (CR removed), problem
+    Columns: path, file_tenant (tenant of the folder), line_no, line (CR removed), problem
     ('UNDECODABLE', 'NO_EOL', 'CRLF' or null before field checks).
     """
-    t = tenants.select(F.lower("tenant_key").alias("_folder"), "tenant_key", "receipt_charset")
-    with_t = files.select("path", "content", tenant_folder(F.col("path")).alias("_folder")).join(
-        F.broadcast(t), "_folder", "left"
+    t, _ = broadcast_if_small(
+        tenants.select(F.lower("tenant_key").alias("_folder"), F.col("tenant_key").alias("file_tenant"), "receipt_charset")
     )
+    with_t = files.select("path", "content", tenant_folder(F.col("path")).alias("_folder")).join(t, "_folder", "left")
     text = strict_decode(F.col("content"), F.col("receipt_charset"))
-    decoded = with_t.select("path", "tenant_key", text.alias("text"))
+    decoded = with_t.select("path", "file_tenant", text.alias("text"))
     bad = decoded.where(F.col("text").isNull()).select(
         "path",
-        "tenant_key",
+        "file_tenant",
         F.lit(None).cast("int").alias("line_no"),
         F.lit(None).cast("string").alias("line"),
         F.lit("UNDECODABLE").alias("problem"),
     )
     pieces = decoded.where(F.col("text").isNotNull()).select(
         "path",
-        "tenant_key",
+        "file_tenant",
         F.size(F.split("text", "\n", -1)).alias("_n"),
         F.posexplode(F.split("text", "\n", -1)).alias("_pos", "_piece"),
     )
     last = F.col("_pos") == F.col("_n") - 1
     lines = pieces.where(~(last & (F.col("_piece") == ""))).select(
         "path",
-        "tenant_key",
+        "file_tenant",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace("_piece", "\r\\z", "").alias("line"),
         F.when(last, F.lit("NO_EOL")).when(F.col("_piece").endswith("\r"), F.lit("CRLF")).alias("problem"),

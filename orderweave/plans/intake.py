@@ -13,12 +13,12 @@ Stages, in the order that decides a message's error code:
 
 Messages that pass get their matched rows numbered per tenant in
 (occurred_at, msg_id, header position, item position) order, continuing from
-the greatest stored order id.  Records are parsed once and persisted, since
+the greatest stored order id.  Records are parsed once and written to the checkpoint folder, since
 every later stage reads them.
 
 Partitioning: messages are hash-partitioned on ``msg_id`` once, when
 duplicates are dropped, and the decoded texts and shredded records are
-persisted with that partitioning.  Every later per-message step (violation
+written once with that partitioning.  Every later per-message step (violation
 numbering, header-item matching, skips, counts, result assembly) is a
 window, aggregate or join keyed by ``msg_id`` (plus the user id), so it runs
 on the co-located partitions without another shuffle of the records; the
@@ -32,14 +32,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderweave.operators import intake as ops
 from orderweave.operators import numbering, receipts, results, validation
 from orderweave.operators.sizing import broadcast_if_small
-from orderweave.session import configure
+from orderweave.session import checkpoint_dir, configure
 from orderweave.sources.tables import Tables
 
 ORDER_COLUMNS = ["msg_id", "item_seq", "order_id", "tenant_key", "user_id", "item_id", "name", "address",
@@ -69,14 +68,24 @@ class Intake:
         return cls(spark, t.order_messages, t.order_tb, t.tenants)
 
     # -- parsing -----------------------------------------------------------------
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+        Later stages read the copy, so the Python shredding and the checks
+        run once however many outputs use them, a lost executor costs a
+        re-read instead of a re-parse, and each output's plan stays small.
+        The hash partitioning on ``msg_id`` is kept.
+        """
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def decoded(self) -> DataFrame:
-        decoded = ops.decode_messages(self.messages, partitions=self.partitions)
-        return decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(ops.decode_messages(self.messages, partitions=self.partitions))
 
     @cached_property
     def shredded(self) -> DataFrame:
-        return ops.shred_messages(self.decoded).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(ops.shred_messages(self.decoded))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -164,7 +173,7 @@ class Intake:
             owner_error,
             F.when(F.col("e_counter") == numbering.ID_ISSUE, F.col("e_counter")),
         )
-        return joined.select("msg_id", "tenant_key", "occurred_at", error.alias("error_code"))
+        return self._materialize(joined.select("msg_id", "tenant_key", "occurred_at", error.alias("error_code")))
 
     @cached_property
     def passed(self) -> DataFrame:
