@@ -4,12 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 IF_ORDER = "IF-ORD-001"
 IF_SHIPMENT = "IF-SHP-001"
 
 SUCCESS, PARTIAL, FAIL = "SUCCESS", "PARTIAL", "FAIL"
 
+# One outcome per message (intake) or per tenant run (dispatch).
+RESULT_SCHEMA = StructType(
+    [
+        StructField("msg_id", StringType()),
+        StructField("tenant_key", StringType()),
+        StructField("result", StringType()),
+        StructField("processed", LongType()),
+        StructField("skipped", LongType()),
+        StructField("skip_detail", MapType(StringType(), LongType())),
+        StructField("error_code", StringType()),
+    ]
+)
+
 # Error codes: code, name, area and whether a retry can help.
 ERROR_CODES = [
     ("EAI-1001", "validation", "message", False),
