@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderweave.functions.serial import encode_serial
 from orderweave.functions.text import blank
+from orderweave.operators.ordering import sequential_index
 
 CHUNK_SIZE = 100
 MAX_CHUNKS = 50
@@ -54,15 +55,21 @@ def assign_chunks(pending: DataFrame, size: int = CHUNK_SIZE, max_chunks: int |
     With a cap, the ``row_number`` filter is planned as a group limit that
     already cuts each tenant to ``size * max_chunks`` rows per partition
     before the shuffle, so a huge tenant never moves whole into one task.
+    Without a cap, places come from the range-partitioned numbering, which
+    spreads one tenant's rows over many tasks.
     """
-    by_id = Window.partitionBy("tenant_key").orderBy("order_id")
-    ranked = pending.withColumn("_rn", F.row_number().over(by_id))
-    if max_chunks is not None:
-        ranked = ranked.where(F.col("_rn") <= size * max_chunks)
-    place = (F.col("_rn") - 1).cast("bigint")
-    return ranked.withColumn("place", place).withColumn(
-        "chunk_no", (F.floor(place / size) + 1).cast("int")
-    ).drop("_rn")
+    if max_chunks is None:
+        ranked = sequential_index(pending, ["tenant_key"], ["order_id"], name="place")
+    else:
+        by_id = Window.partitionBy("tenant_key").orderBy("order_id")
+        ranked = (
+            pending.withColumn("_rn", F.row_number().over(by_id))
+            .where(F.col("_rn") <= size * max_chunks)
+            .withColumn("place", F.col("_rn") - 1)
+            .drop("_rn")
+        )
+    place = F.col("place").cast("bigint")
+    return ranked.withColumn("place", place).withColumn("chunk_no", (F.floor(place / size) + 1).cast("int"))
 
 
 def pending_page(pending: DataFrame, after, size: int = CHUNK_SIZE) -> DataFrame:
@@ -75,11 +82,11 @@ def number_shipments(read: DataFrame, counters: DataFrame) -> DataFrame:
 
     ``read`` is the run's screened, chunked rows; ``counters`` holds
     tenant_key and next_index (null for a malformed counter: nothing ships).
-    The run is capped per tenant, so a tenant's rows here are bounded.
+    Positions come from the range-partitioned numbering, so an uncapped run
+    of a huge tenant is numbered by many tasks.
     """
     accepted = read.where(F.col("outcome") == ACCEPTED)
-    by_id = Window.partitionBy("tenant_key").orderBy("order_id")
-    numbered = accepted.withColumn("_k", F.row_number().over(by_id) - 1).join(
+    numbered = sequential_index(accepted, ["tenant_key"], ["order_id"], name="_k").join(
         counters.where(F.col("next_index").isNotNull()).select("tenant_key", "next_index"), "tenant_key"
     )
     return numbered.select(
