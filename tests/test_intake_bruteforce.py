@@ -85,3 +85,33 @@ def test_ingest_orders(spark, data_dir, folder, expected):
     got = sorted(tuple(r[c] for c in cols) for r in rows(intake.ingest_orders(spark, f"{data_dir}/{folder}")))
     want = sorted(tuple(r[c] for c in cols) for r in expected[folder]["rows"])
     assert got == want
+
+
+FAILING_STEP = {"EAI-1003": "SENDER", "EAI-1004": "SENDER", "EAI-1001": "VALIDATOR"}
+STEPS = ["START", "SENDER", "VALIDATOR", "MAPPER", "RECEIVER_JDBC", "RECEIVER_FTP", "END"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_build_history(spark, data_dir, folder, expected):
+    from orderweave.plans import audit
+
+    want = []
+    for msg_id, (_, result, processed, skipped, detail, code) in expected[folder]["results"].items():
+        failing = FAILING_STEP.get(code, "MAPPER") if code else None
+        steps = STEPS[: STEPS.index(failing) + 1] + ["END"] if failing else STEPS
+        for n, step in enumerate(steps, start=1):
+            if step == "START":
+                row = (None, None, None, None, f"txId={msg_id}")
+            elif step == "END":
+                text = code if code else (
+                    "skip={" + ", ".join(f"{k}={v}" for k, v in sorted(detail.items())) + "}" if detail else None
+                )
+                row = (result, processed, skipped, 1 if result == "FAIL" else 0, text)
+            else:
+                row = ("FAIL" if step == failing else "OK", None, None, None, code if step == failing else None)
+            want.append((msg_id, "IF-ORD-001", n, step, *row))
+    got = [
+        (r["tx_id"], r["if_id"], r["step_no"], r["step"], r["result"], r["ok"], r["skip"], r["fail"], r["detail"])
+        for r in rows(audit.build_history(spark, f"{data_dir}/{folder}"))
+    ]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
