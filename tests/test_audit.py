@@ -24,3 +24,21 @@ def test_every_line_is_history_or_quarantined(spark, data_dir, folder):
     bad = audit.bad_log_lines(spark, base).select("line_id")
     assert good.join(bad, "line_id").count() == 0
     assert good.count() + bad.count() == Tables(spark, base).run_log.count()
+
+
+def test_dispatch_history_agrees_with_dispatch_results(spark, data_dir):
+    from orderweave.plans import dispatch
+
+    base = f"{data_dir}/sf0.01"
+    h = audit.dispatch_history(spark, base)
+    res = {r.tenant_key: r for r in dispatch.dispatch_results(spark, base).collect()}
+    ends = {r.tenant_key: r for r in h.where("step = 'END'").collect()}
+    assert ends.keys() == res.keys()
+    for k, e in ends.items():
+        assert (e.result, e.ok, e.skip) == (res[k].result, res[k].processed, res[k].skipped)
+    steps = h.groupBy("tx_id").agg(F.count("*").alias("n"), F.max("step_no").alias("last"),
+                                   F.count_distinct("step_no").alias("d"))
+    assert steps.where("n != last or d != n").count() == 0
+    read = dispatch.assign_chunks(spark, base).groupBy("tenant_key").count()
+    sent = h.where("step = 'SENDER'").groupBy("tenant_key").agg(F.sum("ok").alias("count"))
+    assert read.exceptAll(sent).count() == 0 and sent.exceptAll(read).count() == 0
