@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderweave.operators import history
-from orderweave.operators.results import FAIL, IF_ORDER, IF_SHIPMENT
+from orderweave.operators.results import FAIL, IF_ORDER
+from orderweave.plans.dispatch import Dispatch
 from orderweave.plans.intake import Intake
+from orderweave.sources.run_tables import write_run
 from orderweave.sources.tables import Tables
 
 
@@ -151,95 +153,19 @@ def build_history(spark: SparkSession, base: str) -> DataFrame:
     return intake_history(intake.results, intake.messages).drop("ts", "day")
 
 
-def history_of_dispatch(read: DataFrame, results: DataFrame, run_id: str) -> DataFrame:
-    """Audit rows of one dispatch run: START, four steps per chunk read, END, per tenant.
-
-    ``read`` holds the run's screened rows with ``chunk_no`` and ``outcome``;
-    ``results`` one dispatch result per tenant.  Per chunk: SENDER (rows
-    read), VALIDATOR (accepted and skipped), MAPPER and RECEIVER_JDBC
-    (shipments made).  A tenant whose counter is malformed fails at MAPPER of
-    its first chunk.  Chunks are counted per (tenant, chunk), so no tenant's
-    rows are gathered in one place.
-    """
-    from orderweave.operators.shipments import ACCEPTED
-
-    per_chunk = read.groupBy("tenant_key", "chunk_no").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("accepted"),
-    )
-    failed = F.col("error_code").isNotNull()
-    chunk = per_chunk.join(results.select("tenant_key", "error_code"), "tenant_key", "left")
-    skipped = F.col("rows") - F.col("accepted")
-    none_l = F.lit(None).cast("bigint")
-
-    def step(k: int, name: str, result, ok, skip, detail):
-        return F.struct(
-            (F.col("chunk_no") * 4 + k - 3).cast("int").alias("step_no"),
-            F.lit(name).alias("step"),
-            result.alias("result"),
-            ok.cast("bigint").alias("ok"),
-            skip.cast("bigint").alias("skip"),
-            detail.alias("detail"),
-        )
-
-    chunk_label = F.concat(F.lit("CHUNK="), F.col("chunk_no").cast("string"))
-    mapper_fails = failed & (F.col("chunk_no") == 1)
-    steps = F.array_compact(
-        F.array(
-            step(1, "SENDER", F.lit("OK"), F.col("rows"), none_l,
-                 F.concat(chunk_label, F.lit(" ROWS="), F.col("rows").cast("string"))),
-            step(2, "VALIDATOR", F.when(skipped > 0, F.lit("PARTIAL")).otherwise(F.lit("OK")), F.col("accepted"),
-                 skipped, chunk_label),
-            F.when(~failed | mapper_fails, step(
-                3, "MAPPER", F.when(mapper_fails, F.lit(FAIL)).otherwise(F.lit("OK")),
-                F.when(failed, F.lit(0)).otherwise(F.col("accepted")), none_l,
-                F.when(mapper_fails, F.col("error_code")).otherwise(chunk_label))),
-            F.when(~failed, step(4, "RECEIVER_JDBC", F.lit("OK"), F.col("accepted"), none_l, chunk_label)),
-        )
-    )
-    middle = chunk.where(~failed | mapper_fails).select("tenant_key", F.explode(steps).alias("s"))
-    last_step = chunk.groupBy("tenant_key").agg(F.max("chunk_no").alias("_chunks"))
-    ends = results.join(last_step, "tenant_key", "left").select(
-        "tenant_key",
-        F.struct(
-            F.lit(1).alias("step_no"), F.lit("START").alias("step"), F.lit(None).cast("string").alias("result"),
-            none_l.alias("ok"), none_l.alias("skip"), F.lit("TRIGGER=SCHEDULED").alias("detail"),
-        ).alias("start"),
-        F.struct(
-            (F.coalesce("_chunks", F.lit(0)) * 4 + 2).cast("int").alias("step_no"),
-            F.lit("END").alias("step"),
-            F.col("result").alias("result"),
-            F.col("processed").alias("ok"),
-            F.col("skipped").alias("skip"),
-            F.coalesce(
-                F.col("error_code"),
-                F.when(F.size("skip_detail") > 0, F.concat(F.lit("skip={"), F.array_join(F.transform(
-                    F.array_sort(F.map_entries("skip_detail")),
-                    lambda e: F.concat(e["key"], F.lit("="), e["value"].cast("string"))), ", "), F.lit("}"))),
-            ).alias("detail"),
-        ).alias("end"),
-    )
-    bounds = ends.select("tenant_key", F.explode(F.array("start", "end")).alias("s"))
-    rows = middle.unionByName(bounds)
-    return rows.select(
-        F.concat(F.lit(run_id + ":"), F.col("tenant_key")).alias("tx_id"),
-        F.lit(IF_SHIPMENT).alias("if_id"),
-        "tenant_key",
-        F.col("s.step_no").alias("step_no"),
-        F.col("s.step").alias("step"),
-        F.col("s.result").alias("result"),
-        F.col("s.ok").alias("ok"),
-        F.col("s.skip").alias("skip"),
-        F.when(F.col("s.step") == "END", F.when(F.col("s.result") == FAIL, 1).otherwise(0)).cast("bigint").alias(
-            "fail"),
-        F.col("s.detail").alias("detail"),
-    )
-
-
 def dispatch_history(spark: SparkSession, base: str) -> DataFrame:
     """Audit history of one dispatch run over the order and shipment tables, per tenant."""
-    from orderweave.plans.dispatch import Dispatch
-
     t = Tables(spark, base)
     run = Dispatch(t.order_tb, t.shipment_tb)
-    return history_of_dispatch(run.read, run.results(t.tenants), "dispatch")
+    return history.history_of_dispatch(run.read, run.results(t.tenants), "dispatch")
+
+
+def write_run_history(spark: SparkSession, run_log: DataFrame, out_dir: str, run_id: str) -> None:
+    """Write the parsed history (partitioned by day of ts, then run) and the quarantined lines.
+
+    A repeated run id replaces its own partitions, so loading the same log
+    files again adds nothing twice.
+    """
+    rows = history.load_run_history(run_log).withColumn("day", F.to_date("ts"))
+    write_run(rows, f"{out_dir}/history", run_id, partition_by=("day",))
+    write_run(history.bad_log_lines(run_log), f"{out_dir}/quarantine", run_id)

@@ -14,8 +14,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from orderweave.operators import numbering, results, shipments
+from orderweave.operators.history import history_of_dispatch
+from orderweave.sources.run_tables import one_run, read_runs, runs_before, stored_schema, write_run
 from orderweave.sources.tables import Tables
 
 REFERENCE_TIME = "2026-04-01 00:00:00"  # age of stuck orders is measured up to this instant
@@ -243,3 +246,75 @@ def scheduled_runs(order_tb: DataFrame, every_minutes: int = 5, cap: int = RUN_C
 def scheduled_dispatch_runs(spark: SparkSession, base: str) -> DataFrame:
     """Per five-minute dispatch run and tenant: what was shipped and skipped over the whole period."""
     return scheduled_runs(Tables(spark, base).order_tb)
+
+
+# -- writing a run ---------------------------------------------------------------------
+
+SHIPMENT_COLUMNS = ["shipment_id", "tenant_key", "order_id", "item_id", "address", "chunk_no", "create_date"]
+
+
+def deliver_dispatch(
+    spark: SparkSession,
+    order_tb: DataFrame,
+    shipment_tb: DataFrame,
+    tenants: DataFrame,
+    out_dir: str,
+    run_id: str,
+    write_time,
+    size: int = shipments.CHUNK_SIZE,
+    max_chunks: int | None = shipments.MAX_CHUNKS,
+) -> dict[str, DataFrame]:
+    """Run dispatch once and write it under ``out_dir`` as run ``run_id``; return the written tables.
+
+    The shipments earlier runs wrote under ``out_dir`` count as shipped, and
+    their ids as issued, so a next run ships none of them again and continues
+    the numbering; a repeated run id replaces its own partition.  Tables:
+    ``shipments`` (with ``create_date`` = ``write_time``), ``sent`` (the
+    order keys marked Y), ``results`` (one row per tenant) and ``history``
+    (partitioned by day, then run).  The order table itself is not rewritten
+    here: its status follows from the shipments (see ``write_order_version``).
+    """
+    earlier = runs_before(spark, f"{out_dir}/shipments", run_id, _stored_shipments())
+    shipped = shipment_tb.select("shipment_id", "tenant_key", "order_id")
+    if earlier is not None:
+        shipped = shipped.unionByName(earlier.select("shipment_id", "tenant_key", "order_id"))
+    run = Dispatch(order_tb, shipped, size, max_chunks)
+    made = run.shipments.withColumn("create_date", F.lit(write_time).cast("timestamp_ntz"))
+    path = f"{out_dir}/shipments"
+    stored = one_run(spark, path, run_id, write_run(made.select(*SHIPMENT_COLUMNS), path, run_id))
+    write_run(stored.select("order_id", "tenant_key", F.lit("Y").alias("status")), f"{out_dir}/sent", run_id)
+    results = run.results(tenants)
+    res_path = f"{out_dir}/results"
+    stored_results = one_run(spark, res_path, run_id, write_run(results, res_path, run_id))
+    hist = history_of_dispatch(run.read, stored_results, run_id).withColumn(
+        "day", F.to_date(F.lit(write_time).cast("timestamp_ntz"))
+    )
+    write_run(hist, f"{out_dir}/history", run_id, partition_by=("day",))
+    return {"shipments": stored, "results": stored_results}
+
+
+def _stored_shipments() -> StructType:
+    fields = [StructField(c, StringType()) for c in SHIPMENT_COLUMNS[:5]]
+    return stored_schema(
+        StructType([*fields, StructField("chunk_no", IntegerType()), StructField("create_date", TimestampNTZType())])
+    )
+
+
+def shipped_so_far(spark: SparkSession, shipment_tb: DataFrame, out_dir: str) -> DataFrame:
+    """The stored shipment table plus every shipment the runs under ``out_dir`` wrote."""
+    written = read_runs(spark, f"{out_dir}/shipments", _stored_shipments())
+    base = shipment_tb.select("shipment_id", "tenant_key", "order_id", "item_id", "address", "create_date")
+    if written is None:
+        return base
+    return base.unionByName(written.select(*base.columns))
+
+
+def write_order_version(order_tb: DataFrame, shipment_tb: DataFrame, root: str, version: int) -> str:
+    """Write the order table with status derived from the shipments as a new version folder.
+
+    Readers take the highest version that has a ``_SUCCESS`` marker, so the
+    switch to the new table is atomic; older versions stay until removed.
+    """
+    path = f"{root.rstrip('/')}/version={version:09d}"
+    shipments.mark_sent(order_tb, shipment_tb).write.mode("errorifexists").parquet(path)
+    return path
