@@ -32,6 +32,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +78,12 @@ class Intake:
         The hash partitioning on ``msg_id`` is kept.
         """
         checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        # kept while the checkpoint is written, so the plan runs once, not
+        # once for the eager count and again for the checkpoint files
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        written = df.checkpoint(eager=True)
+        df.unpersist()
+        return written
 
     @cached_property
     def decoded(self) -> DataFrame:
