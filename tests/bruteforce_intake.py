@@ -124,13 +124,16 @@ def run(base: str) -> dict:
             messages.append(m)
     tenants = {t["tenant_key"]: t for t in read(base, "tenants")}
     greatest = {}
+    stored_keys = set()
     for o in read(base, "order_tb"):
+        stored_keys.add((o["order_id"], o["tenant_key"]))
         k = o["tenant_key"]
         if k not in greatest or o["order_id"] > greatest[k]:
             greatest[k] = o["order_id"]
 
     out = {"decoded": {}, "records": [], "counts": {}, "violations": [], "duplicates": {}, "receipt": {},
-           "results": {}, "skips": [], "rows": []}
+           "results": {}, "skips": [], "rows": [], "tenants": tenants, "greatest": greatest,
+           "messages": {m["msg_id"]: m for m in messages}, "stored_keys": set()}
     passed = []
     for m in messages:
         mid, tenant = m["msg_id"], m["tenant_key"]
@@ -205,6 +208,7 @@ def run(base: str) -> dict:
         else:
             out["results"][mid] = (tenant, "FAIL", 0, 0, {}, error)
 
+    out["stored_keys"] = stored_keys
     next_index = defaultdict(int)
     for k, g in greatest.items():
         next_index[k] = (ord(g[0]) - 65) * 10**9 + int(g[1:]) + 1 if SERIAL.fullmatch(g) else 0

@@ -115,3 +115,128 @@ def test_build_history(spark, data_dir, folder, expected):
         for r in rows(audit.build_history(spark, f"{data_dir}/{folder}"))
     ]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+ERROR_NAMES = {"1001": "validation", "1002": "mapping", "1003": "parse", "1004": "source_encoding",
+               "2001": "connection", "2002": "execution", "3001": "file_connection", "3002": "upload",
+               "3004": "file_encoding", "3005": "after_commit", "4001": "lock_held", "4002": "id_issue",
+               "4003": "id_exhausted", "4004": "delivery", "4005": "flow", "4006": "lock_store"}
+AREAS = {"1": "message", "2": "table", "3": "file", "4": "operations"}
+RETRYABLE = {"EAI-2001", "EAI-3001", "EAI-3002", "EAI-4002", "EAI-4006"}
+
+
+def receipt_files_of(exp):
+    """msg_id -> (tenant, file_name, content bytes) as the receipt layout states."""
+    by_msg = {}
+    for r in exp["rows"]:
+        by_msg.setdefault(r["msg_id"], []).append(r)
+    out = {}
+    for mid, rs in by_msg.items():
+        m = exp["messages"][mid]
+        t = exp["tenants"][m["tenant_key"]]
+        lines = "".join(
+            "^".join(r[f] or "" for f in bf.RECEIPT) + "\n" for r in sorted(rs, key=lambda r: r["order_id"])
+        )
+        codec = "euc_kr" if t["receipt_charset"].upper() == "EUC-KR" else "utf-8"
+        name = f"RCPT_{bf.trim(t['owner_name'])}_{m['occurred_at']:%Y%m%d%H%M%S}.txt"
+        out[mid] = (m["tenant_key"], name, lines.encode(codec))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_receipts_and_name_collisions(spark, data_dir, folder, expected):
+    base = f"{data_dir}/{folder}"
+    want = receipt_files_of(expected[folder])
+    got = {r["msg_id"]: (r["tenant_key"], r["file_name"], bytes(r["content"])) for r in
+           rows(intake.order_receipts(spark, base))}
+    assert got == want
+    sizes = {r["msg_id"]: r["size"] for r in rows(intake.order_receipts(spark, base))}
+    assert sizes == {k: len(v[2]) for k, v in want.items()}
+    by_name = {}
+    for mid, (tenant, name, _) in want.items():
+        by_name.setdefault((tenant, name), []).append(mid)
+    want_coll = {k: (len(v), sorted(v)) for k, v in by_name.items() if len(v) >= 2}
+    got_coll = {(r["tenant_key"], r["file_name"]): (r["messages"], list(r["msg_ids"]))
+                for r in rows(intake.receipt_name_collisions(spark, base))}
+    assert got_coll == want_coll
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_label_errors_and_export_results(spark, data_dir, folder, expected):
+    import json
+
+    base = f"{data_dir}/{folder}"
+    res = expected[folder]["results"]
+    want = {mid: (code, ERROR_NAMES[code[4:]], AREAS[code[4]], code in RETRYABLE)
+            for mid, (_, _, _, _, _, code) in res.items() if code}
+    got = {r["msg_id"]: (r["error_code"], r["error_name"], r["area"], r["retryable"])
+           for r in rows(intake.label_errors(spark, base))}
+    assert got == want
+    acks = {r["msg_id"]: r["json"] for r in rows(intake.export_results(spark, base))}
+    for mid, (_, result, processed, skipped, detail, code) in res.items():
+        obj = {"ifId": "IF-ORD-001", "txId": mid, "result": result, "processed": processed, "skipped": skipped}
+        if detail:
+            obj["skipDetail"] = dict(sorted(detail.items()))
+        if code:
+            obj["errorCode"] = code
+        assert acks[mid] == json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_trend_replay_conflicts_and_size_profile(spark, data_dir, folder, expected):
+    from collections import Counter
+
+    from orderweave.plans import reports
+
+    base = f"{data_dir}/{folder}"
+    exp = expected[folder]
+    res, msgs = exp["results"], exp["messages"]
+
+    trend = Counter()
+    sums = {}
+    for mid, (tenant, result, processed, skipped, _, code) in res.items():
+        k = (msgs[mid]["occurred_at"].date(), tenant, result, code)
+        trend[k] += 1
+        p, s = sums.get(k, (0, 0))
+        sums[k] = (p + processed, s + skipped)
+    got = {(r["day"], r["tenant_key"], r["result"], r["error_code"]): (r["messages"], r["processed"], r["skipped"])
+           for r in rows(intake.intake_error_trend(spark, base))}
+    assert got == {k: (n, *sums[k]) for k, n in trend.items()}
+
+    def later_success(mid):
+        m = msgs[mid]
+        return any(
+            o["tenant_key"] == m["tenant_key"] and o["payload"] == m["payload"]
+            and (o["occurred_at"], o["msg_id"]) > (m["occurred_at"], mid)
+            and res[o["msg_id"]][1] in ("SUCCESS", "PARTIAL")
+            for o in msgs.values()
+        )
+
+    want_replay = {mid: (r[0], msgs[mid]["occurred_at"], r[5]) for mid, r in res.items()
+                   if r[1] == "FAIL" and r[5] in RETRYABLE and not later_success(mid)}
+    got_replay = {r["msg_id"]: (r["tenant_key"], r["occurred_at"], r["error_code"])
+                  for r in rows(intake.replay_candidates(spark, base))}
+    assert got_replay == want_replay
+
+    keys = Counter((r["order_id"], r["tenant_key"]) for r in exp["rows"])
+    want_conf = {(*k, "DUPLICATE_NEW"): n for k, n in keys.items() if n >= 2}
+    want_conf.update({(*k, "EXISTS"): n for k, n in keys.items() if k in exp["stored_keys"]})
+    got_conf = {(r["order_id"], r["tenant_key"], r["kind"]): r["occurrences"]
+                for r in rows(intake.key_conflicts(spark, base))}
+    assert got_conf == want_conf
+
+    prof = {}
+    for mid, m in msgs.items():
+        n = len(m["payload"])
+        c = exp["counts"].get(mid)
+        t = prof.setdefault(m["tenant_key"], [0, 0, 0, 0, None, None])
+        t[0] += 1
+        t[1] += n
+        t[2] = max(t[2], n)
+        t[3] += n == 0
+        if c:
+            t[4] = c[0] if t[4] is None else max(t[4], c[0])
+            t[5] = c[1] if t[5] is None else max(t[5], c[1])
+    got_prof = {r["tenant_key"]: [r["messages"], r["total_bytes"], r["max_bytes"], r["empty"], r["max_headers"],
+                                  r["max_items"]] for r in rows(reports.message_size_profile(spark, base))}
+    assert got_prof == prof
