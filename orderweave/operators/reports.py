@@ -123,8 +123,12 @@ def shipment_latency(order_tb: DataFrame, shipment_tb: DataFrame) -> DataFrame:
 
 
 def approx_latency_quantiles(order_tb: DataFrame, shipment_tb: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per tenant: shipments and approximate 50th, 90th and 99th latency percentiles (bounded sketches)."""
-    lat = first_shipments(order_tb, shipment_tb)
+    """Per tenant: shipments and approximate 50th, 90th and 99th latency percentiles (bounded sketches).
+
+    Only shipments with a latency count: an order or shipment without a time
+    has none, and ranks are taken among the latencies that exist.
+    """
+    lat = first_shipments(order_tb, shipment_tb).where(F.col("latency").isNotNull())
     q = F.percentile_approx("latency", [0.5, 0.9, 0.99], accuracy)
     return lat.groupBy("tenant_key").agg(F.count(F.lit(1)).alias("shipments"), q.alias("_q")).select(
         "tenant_key", "shipments",
