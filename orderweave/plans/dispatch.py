@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from orderweave.operators import numbering, results, shipments
 from orderweave.operators.history import history_of_dispatch
 from orderweave.sources.run_tables import one_run, read_runs, runs_before, stored_schema, write_run
-from orderweave.sources.tables import Tables
+from orderweave.sources.tables import SCHEMAS, Tables
 
 REFERENCE_TIME = "2026-04-01 00:00:00"  # age of stuck orders is measured up to this instant
 RUN_CAP_ROWS = shipments.CHUNK_SIZE * shipments.MAX_CHUNKS
@@ -250,6 +250,7 @@ def scheduled_dispatch_runs(spark: SparkSession, base: str) -> DataFrame:
 
 # -- writing a run ---------------------------------------------------------------------
 
+ORDER_VERSION_SCHEMA = StructType([*SCHEMAS["order_tb"].fields, StructField("version", IntegerType())])
 SHIPMENT_COLUMNS = ["shipment_id", "tenant_key", "order_id", "item_id", "address", "chunk_no", "create_date"]
 
 
@@ -312,9 +313,17 @@ def shipped_so_far(spark: SparkSession, shipment_tb: DataFrame, out_dir: str) ->
 def write_order_version(order_tb: DataFrame, shipment_tb: DataFrame, root: str, version: int) -> str:
     """Write the order table with status derived from the shipments as a new version folder.
 
-    Readers take the highest version that has a ``_SUCCESS`` marker, so the
-    switch to the new table is atomic; older versions stay until removed.
+    A version's files become visible only when its write job commits, so
+    ``read_latest_version`` never sees half a version; older versions stay
+    until removed.  Writing a version number twice is an error.
     """
     path = f"{root.rstrip('/')}/version={version:09d}"
     shipments.mark_sent(order_tb, shipment_tb).write.mode("errorifexists").parquet(path)
     return path
+
+
+def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The order table of the highest committed version under ``root``."""
+    versions = spark.read.schema(ORDER_VERSION_SCHEMA).parquet(root)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")

@@ -37,7 +37,8 @@ def test_order_version_marks_every_shipped_order(spark, data_dir, scratch_dir):
     shipped = dispatch.shipped_so_far(spark, t.shipment_tb, out)
     path = dispatch.write_order_version(t.order_tb, shipped, f"{scratch_dir}/order_tb", 1)
     assert os.path.exists(f"{path}/_SUCCESS")
-    version = spark.read.parquet(path)
+    dispatch.write_order_version(t.order_tb, t.shipment_tb, f"{scratch_dir}/order_tb", 0)
+    version = dispatch.read_latest_version(spark, f"{scratch_dir}/order_tb")
     assert version.count() == t.order_tb.count()
     keys = shipped.select("order_id", "tenant_key").distinct()
     assert version.join(keys, ["order_id", "tenant_key"], "left_semi").where("status != 'Y'").count() == 0
