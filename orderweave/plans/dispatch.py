@@ -190,62 +190,121 @@ def reconcile_shipments(spark: SparkSession, base: str) -> DataFrame:
 SCHEDULE_ANCHOR = "2000-01-01 00:00:00"  # ticks of the dispatch timer are counted from this instant
 
 
-def scheduled_runs(order_tb: DataFrame, every_minutes: int = 5, cap: int = RUN_CAP_ROWS) -> DataFrame:
+def _timer_tick(ts, anchor, period: int):
+    """Seconds from ``anchor`` to the first timer run at or after ``ts``."""
+    return F.ceil(F.timestamp_diff("SECOND", anchor, ts) / F.lit(period)).cast("bigint") * period
+
+
+def scheduled_runs(
+    order_tb: DataFrame, shipment_tb: DataFrame, every_minutes: int = 5, cap: int = RUN_CAP_ROWS
+) -> DataFrame:
     """Replay the dispatch timer over the order table as if every order arrived unsent.
 
-    An order is first read by the first run at or after its create_time.
-    Accepted orders ship in that run; skipped orders stay pending and are
-    read again by every later run, so a run's skips are the tenant's
-    cumulative skips so far.  The result is computed in closed form from
-    per-run arrival counts (one running sum per tenant over its runs), not
-    by stepping through runs.  ``capped`` marks runs whose reads would exceed
-    the per-run cap; there ``shipped`` is what fits under the cap, and later
-    runs of that tenant are an upper bound.
-
-    Columns: run_at, tenant_key, shipped, skipped, missing_key,
-    missing_address, read, capped.  One row per tenant and run that saw new
-    orders arrive.
+    An order is first read by the first timer run at or after its create_time.
+    Skipped orders stay pending forever, and as the oldest rows they take
+    places under each run's cap first; accepted orders wait in arrival (id)
+    order for the places left, ``room = max(cap - skipped so far, 0)`` per run.
+
+    One row per tenant and run at which orders arrived; the row covers that
+    run and the quiet runs after it, up to the next arrival (or, for the last
+    one, until its backlog drains).  Over such an interval the accepted
+    backlog follows the queue recursion ``B = max(0, B_before + arrived -
+    runs * room)``, whose closed form ``B_i = S_i - min(0, S_1..S_i)`` (``S``
+    the running sum of arrived minus capacity) is two running windows per
+    tenant, so no run is stepped through one by one.
+
+    ``actual_shipped`` counts the stored shipments whose create_date falls in
+    the interval, for comparison with the replay.
+
+    Columns: run_at, tenant_key, runs, arrived, shipped, backlog, skipped,
+    missing_key, missing_address, actual_shipped.
     """
     anchor = F.lit(SCHEDULE_ANCHOR).cast("timestamp_ntz")
     period = every_minutes * 60
-    seconds = F.timestamp_diff("SECOND", anchor, F.col("create_time"))
-    tick = F.ceil(seconds / F.lit(period)).cast("bigint") * period
     screened = shipments.screen_pending(
-        order_tb.dropDuplicates(["order_id", "tenant_key"]).select(
-            "tenant_key", "order_id", "item_id", "address", "create_time"
-        )
-    ).withColumn("run_at", F.timestamp_add("SECOND", tick, anchor))
-    per_run = screened.groupBy("tenant_key", "run_at").agg(
-        F.count(F.when(F.col("outcome") == shipments.ACCEPTED, 1)).alias("_accepted"),
+        order_tb.dropDuplicates(["order_id", "tenant_key"])
+        .where(F.col("create_time").isNotNull())
+        .select("tenant_key", "order_id", "item_id", "address", "create_time")
+    ).withColumn("_tick", _timer_tick(F.col("create_time"), anchor, period))
+    per_run = screened.groupBy("tenant_key", "_tick").agg(
+        F.count(F.when(F.col("outcome") == shipments.ACCEPTED, 1)).alias("arrived"),
         F.count(F.when(F.col("outcome") == shipments.MISSING_ORDER_KEY, 1)).alias("_new_key"),
         F.count(F.when(F.col("outcome") == shipments.MISSING_SHIPPING_ADDRESS, 1)).alias("_new_addr"),
     )
-    # a tenant's runs with arrivals are few (one per timer tick at most), so this window is small
-    upto = Window.partitionBy("tenant_key").orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_run.select(
-        "tenant_key",
-        "run_at",
-        "_accepted",
+    # one row per tenant and arrival run: at most one per timer tick of the period, per tenant
+    by_run = Window.partitionBy("tenant_key").orderBy("_tick")
+    upto = by_run.rowsBetween(Window.unboundedPreceding, 0)
+    staged = per_run.select(
+        "*",
         F.sum("_new_key").over(upto).alias("missing_key"),
         F.sum("_new_addr").over(upto).alias("missing_address"),
+        F.lead("_tick").over(by_run).alias("_next"),
+    ).withColumn("_room", F.greatest(F.lit(cap) - F.col("missing_key") - F.col("missing_address"), F.lit(0)))
+    gap = (F.col("_next") - F.col("_tick")) / F.lit(period)
+    # the last interval never ends; its capacity only matters through the backlog before it
+    staged = staged.withColumn("_x", F.col("arrived") - F.coalesce(gap * F.col("_room"), F.lit(0)))
+    queued = staged.select(
+        "*",
+        F.sum("_x").over(upto).alias("_s"),
+        F.least(F.lit(0), F.min(F.sum("_x").over(upto)).over(upto)).alias("_low"),
     )
-    skipped = F.col("missing_key") + F.col("missing_address")
-    room = F.greatest(F.lit(cap) - skipped, F.lit(0))
-    return cum.select(
-        "run_at",
+    queued = queued.withColumn("_b_end", F.col("_s") - F.col("_low"))
+    queued = queued.withColumn("_b_before", F.coalesce(F.lag("_b_end").over(by_run), F.lit(0)))
+    last = F.col("_next").isNull()
+    waiting = F.col("_b_before") + F.col("arrived")
+    backlog = F.when(last, F.when(F.col("_room") > 0, F.lit(0)).otherwise(waiting)).otherwise(F.col("_b_end"))
+    runs = F.when(
+        last, F.when(F.col("_room") > 0, F.greatest(F.ceil(waiting / F.col("_room")), F.lit(1))).otherwise(F.lit(1))
+    ).otherwise(gap)
+    intervals = queued.select(
         "tenant_key",
-        F.least("_accepted", room).cast("bigint").alias("shipped"),
-        skipped.cast("bigint").alias("skipped"),
+        "_tick",
+        "_next",
+        runs.cast("bigint").alias("runs"),
+        F.col("arrived").cast("bigint").alias("arrived"),
+        (waiting - backlog).cast("bigint").alias("shipped"),
+        backlog.cast("bigint").alias("backlog"),
+        (F.col("missing_key") + F.col("missing_address")).cast("bigint").alias("skipped"),
         F.col("missing_key").cast("bigint").alias("missing_key"),
         F.col("missing_address").cast("bigint").alias("missing_address"),
-        F.least(F.col("_accepted") + skipped, F.lit(cap)).cast("bigint").alias("read"),
-        (F.col("_accepted") + skipped > cap).alias("capped"),
+    )
+    actual = (
+        shipment_tb.where(F.col("create_date").isNotNull())
+        .groupBy("tenant_key", _timer_tick(F.col("create_date"), anchor, period).alias("_at"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # each tick of stored shipments belongs to the latest arrival run at or before it
+    marks = intervals.select("tenant_key", F.col("_tick").alias("_at"), F.lit(None).cast("bigint").alias("_n"),
+                             F.col("_tick").alias("_start"))
+    ticks = marks.unionByName(actual.withColumn("_start", F.lit(None).cast("bigint")))
+    owner = Window.partitionBy("tenant_key").orderBy("_at", F.col("_start").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    assigned = ticks.withColumn("_start", F.last("_start", ignorenulls=True).over(owner)).where(
+        F.col("_n").isNotNull() & F.col("_start").isNotNull()
+    )
+    per_interval = assigned.groupBy("tenant_key", F.col("_start").alias("_tick")).agg(
+        F.sum("_n").cast("bigint").alias("actual_shipped")
+    )
+    joined = intervals.join(per_interval, ["tenant_key", "_tick"], "left")
+    return joined.select(
+        F.timestamp_add("SECOND", F.col("_tick"), anchor).alias("run_at"),
+        "tenant_key",
+        "runs",
+        "arrived",
+        "shipped",
+        "backlog",
+        "skipped",
+        "missing_key",
+        "missing_address",
+        F.coalesce("actual_shipped", F.lit(0)).cast("bigint").alias("actual_shipped"),
     )
 
 
 def scheduled_dispatch_runs(spark: SparkSession, base: str) -> DataFrame:
     """Per five-minute dispatch run and tenant: what was shipped and skipped over the whole period."""
-    return scheduled_runs(Tables(spark, base).order_tb)
+    t = Tables(spark, base)
+    return scheduled_runs(t.order_tb, t.shipment_tb)
 
 
 # -- writing a run ---------------------------------------------------------------------
