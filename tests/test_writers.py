@@ -72,3 +72,34 @@ def test_resend_writes_only_files_the_listing_lacks(spark, data_dir, scratch_dir
     for f in files:
         with open(f, "rb") as fh:
             assert fh.read() == rebuilt[(f.split("/")[-2], f.split("/")[-1])]
+
+
+def test_receipt_failure_after_the_table_write_is_partial(spark, data_dir, scratch_dir):
+    from orderweave.plans.delivery import deliver_intake
+    from orderweave.plans.intake import Intake
+
+    base = f"{data_dir}/sf0.001"
+    intake = Intake.from_tables(spark, base)
+    ok = {r.msg_id: r for r in intake.results.collect()}
+    with_rows = sorted({r.msg_id: r.tenant_key for r in intake.order_rows.collect()}.items())
+    blocked_tenant = with_rows[0][1]
+    drop = f"{scratch_dir}/drop"
+    os.makedirs(drop)
+    # a plain file where the tenant's folder should be: its receipts cannot be stored
+    with open(f"{drop}/{blocked_tenant.lower()}", "w") as fh:
+        fh.write("not a folder")
+    written = deliver_intake(spark, intake, f"{scratch_dir}/out", "run-1", WHEN, receipt_dir=drop)
+    results = {r.msg_id: r for r in written["results"].collect()}
+    assert results.keys() == ok.keys()
+    rows_per_msg = {}
+    for r in written["order_rows"].collect():
+        rows_per_msg[r.msg_id] = rows_per_msg.get(r.msg_id, 0) + 1
+    for msg_id, tenant in with_rows:
+        r = results[msg_id]
+        assert r.processed == ok[msg_id].processed == rows_per_msg[msg_id]
+        if tenant == blocked_tenant:
+            assert (r.result, r.error_code) == ("PARTIAL", "EAI-3005")
+        else:
+            assert (r.result, r.error_code) == (ok[msg_id].result, None)
+            stored = glob.glob(f"{drop}/{tenant.lower()}/*")
+            assert stored
