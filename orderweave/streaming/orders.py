@@ -3,7 +3,7 @@
 Every micro-batch runs the whole intake flow on its messages: messages whose
 msg_id already has a result from an earlier micro-batch are dropped (a
 redelivery adds nothing), numbering continues from the greatest id of the
-order table plus the rows earlier micro-batches appended, and the rows, the
+order table plus the ids earlier micro-batches issued, and the rows, the
 receipt files, the results and the audit history are written as that
 micro-batch's run.  Blocks of ids therefore follow arrival order across
 micro-batches and (occurred_at, msg_id) order within one.
@@ -14,13 +14,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from orderweave.operators.results import RESULT_SCHEMA
 from orderweave.plans.delivery import deliver_intake
 from orderweave.plans.intake import ORDER_COLUMNS, Intake
-from orderweave.sources.run_tables import batch_run_id, read_runs, runs_before, stored_schema
+from orderweave.sources.run_tables import batch_run_id, read_runs, runs_before, stored_schema, write_run
 
 # The order rows intake appends: the ingest columns plus the write time.
 ORDER_ROW_SCHEMA = StructType(
@@ -29,21 +30,37 @@ ORDER_ROW_SCHEMA = StructType(
 )
 
 
-def intake_batch(order_tb: DataFrame, tenants: DataFrame, out_dir: str, receipt_dir: str | None = None):
-    """The ``foreachBatch`` function: deliver one micro-batch of messages as run ``batch-N``."""
-    existing_ids = order_tb.select("order_id", "tenant_key")
+MAXIMA_SCHEMA = StructType([StructField("tenant_key", StringType()), StructField("order_id", StringType())])
+
+
+def prepare(spark: SparkSession, order_tb: DataFrame, out_dir: str) -> None:
+    """Take the order table's greatest id per tenant once, when the stream starts for the first time."""
+    if read_runs(spark, f"{out_dir}/stored_maxima", stored_schema(MAXIMA_SCHEMA)) is None:
+        maxima = order_tb.groupBy("tenant_key").agg(F.max("order_id").alias("order_id"))
+        write_run(maxima, f"{out_dir}/stored_maxima", "start")
+
+
+def intake_batch(tenants: DataFrame, out_dir: str, receipt_dir: str | None = None):
+    """The ``foreachBatch`` function: deliver one micro-batch of messages as run ``batch-N``.
+
+    Numbering continues from the stored greatest ids (taken once by
+    ``prepare``) and the greatest ids earlier micro-batches issued (one row
+    per tenant and micro-batch), so no micro-batch rescans the order table.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = batch_run_id(batch_id)
         done = runs_before(spark, f"{out_dir}/results", run_id, stored_schema(RESULT_SCHEMA))
         fresh = batch if done is None else batch.join(done.select("msg_id"), "msg_id", "left_anti")
-        appended = runs_before(spark, f"{out_dir}/order_rows", run_id, stored_schema(ORDER_ROW_SCHEMA))
-        ids = existing_ids if appended is None else existing_ids.unionByName(
-            appended.select("order_id", "tenant_key")
-        )
+        ids = read_runs(spark, f"{out_dir}/stored_maxima", stored_schema(MAXIMA_SCHEMA)).drop("run_id")
+        issued = runs_before(spark, f"{out_dir}/issued_maxima", run_id, stored_schema(MAXIMA_SCHEMA))
+        if issued is not None:
+            ids = ids.unionByName(issued)
         intake = Intake(spark, fresh, ids, tenants)
-        deliver_intake(spark, intake, out_dir, run_id, dt.datetime.now(), receipt_dir)
+        written = deliver_intake(spark, intake, out_dir, run_id, dt.datetime.now(), receipt_dir)
+        maxima = written["order_rows"].groupBy("tenant_key").agg(F.max("order_id").alias("order_id"))
+        write_run(maxima, f"{out_dir}/issued_maxima", run_id)
 
     return run
 
@@ -63,7 +80,8 @@ def start_order_stream(
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for example
     ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``.
     """
-    writer = messages.writeStream.foreachBatch(intake_batch(order_tb, tenants, out_dir)).option(
+    prepare(messages.sparkSession, order_tb, out_dir)
+    writer = messages.writeStream.foreachBatch(intake_batch(tenants, out_dir)).option(
         "checkpointLocation", checkpoint
     )
     if trigger:

@@ -16,7 +16,7 @@ from orderweave.functions.serial import decode_serial
 from orderweave.plans import audit, dispatch, intake
 from orderweave.sources.streams import read_stream
 from orderweave.sources.tables import Tables
-from orderweave.streaming.orders import appended_rows, intake_batch, start_order_stream
+from orderweave.streaming.orders import appended_rows, intake_batch, prepare, start_order_stream
 from orderweave.streaming.run_log import run_log_batch, start_run_log_stream, stream_history, stream_quarantine
 from orderweave.streaming.shipments import ShipmentStream, start_shipment_stream
 
@@ -103,7 +103,8 @@ def test_order_stream_numbers_across_batches_and_restarts(spark, data_dir, scrat
 
 def test_order_batch_replay_gives_same_ids(spark, data_dir, scratch_dir):
     t = Tables(spark, f"{data_dir}/sf0.001")
-    run = intake_batch(t.order_tb, t.tenants, scratch_dir)
+    prepare(spark, t.order_tb, scratch_dir)
+    run = intake_batch(t.tenants, scratch_dir)
     run(t.order_messages, 0)
     first = appended_rows(spark, scratch_dir).collect()
     run(t.order_messages, 0)
