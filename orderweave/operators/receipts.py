@@ -259,3 +259,28 @@ def verify_receipts(files: DataFrame, order_tb: DataFrame, tenants: DataFrame) -
     return joined.select(
         "tenant_key", "file_name", "expected_size", "stored_size", finding.alias("finding")
     ).dropDuplicates(["tenant_key", "file_name", "expected_size"])
+
+
+def receipts_to_resend(files: DataFrame, order_tb: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Rebuilt receipt files of recent inserts that the file server lacks or holds with another size.
+
+    Recent means on or after the day of the oldest listed file, the window
+    the listing covers.  Files that cannot be encoded are left out (they
+    cannot be sent).  Columns: tenant_key, create_time, file_name, reason
+    ('MISSING' or 'SIZE_MISMATCH'), stored_size, size, content.
+    """
+    since = files.select(F.to_date(F.min("modification_time"))).scalar()
+    recent = order_tb.where(F.to_date("create_time") >= since)
+    rebuilt = rebuild_receipts(recent, tenants).where(F.col("content").isNotNull())
+    listing = files.select(
+        tenant_folder(F.col("path")).alias("_folder"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("length").alias("stored_size"),
+    )
+    joined = rebuilt.withColumn("_folder", F.lower("tenant_key")).join(listing, ["_folder", "file_name"], "left")
+    reason = F.when(F.col("stored_size").isNull(), F.lit("MISSING")).when(
+        F.col("stored_size") != F.col("size"), F.lit("SIZE_MISMATCH")
+    )
+    return joined.select(
+        "tenant_key", "create_time", "file_name", reason.alias("reason"), "stored_size", "size", "content"
+    ).where(F.col("reason").isNotNull())
