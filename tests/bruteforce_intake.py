@@ -2,7 +2,10 @@
 
 It reads the tables with pyarrow, decodes with Python's codec, parses with
 ``xml.dom.minidom`` and applies every rule in a loop, so it shares no code
-with the library.  It is only meant for the small test tables.
+with the library.  It is only meant for the small test tables.  Python's
+``euc_kr`` codec accepts a few thousand rare syllables (written as eight-byte
+sequences) that the JVM's EUC-KR refuses; the test tables hold none of them,
+so the two agree there.
 """
 
 from __future__ import annotations
