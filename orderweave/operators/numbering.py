@@ -8,11 +8,11 @@ plus nine digits stops numbering for that tenant (EAI-4002); running past
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweave.functions.serial import capacity, decode_serial, encode_serial, is_serial
-from orderweave.operators.ordering import sequential_index
+from orderweave.operators.ordering import running_total, sequential_index
 
 ID_ISSUE = "EAI-4002"
 ID_EXHAUSTED = "EAI-4003"
@@ -61,21 +61,34 @@ def next_serial(tenants: DataFrame, table: DataFrame, id_column: str, id_kind: s
 
 
 def assign_ids(
-    rows: DataFrame, starts: DataFrame, order_cols: list, id_column: str, group_col: str = "tenant_key"
+    rows: DataFrame,
+    starts: DataFrame,
+    unit_order: list,
+    row_order: list,
+    id_column: str,
+    unit: str = "msg_id",
+    group_col: str = "tenant_key",
 ) -> DataFrame:
-    """Number ``rows`` consecutively per tenant from the tenant's ``next_index``.
-
-    ``starts`` holds ``tenant_key`` and ``next_index``; rows of tenants with no
-    start (a malformed counter) are dropped.  Rows past the id space get a
-    null id.
+    """Number ``rows`` consecutively per tenant from the tenant's ``next_index``, one block per unit.
+
+    A unit (a message) takes one consecutive block of ids; blocks follow
+    ``unit_order`` (constant within a unit, such as the message's start time
+    and id) and rows inside a block follow ``row_order``.  Only the unit
+    table (one row per unit with its row count) is ordered across the
+    tenant, by ``running_total``; rows keep their partitioning by unit and
+    are numbered inside their unit, so the order rows themselves are never
+    reshuffled for numbering.  ``starts`` holds ``tenant_key`` and
+    ``next_index``; rows of tenants with no start (a malformed counter) are
+    dropped, and rows past the id space get a null id.
     """
-    indexed = sequential_index(rows, [group_col], order_cols, name="_pos")
-    with_start = indexed.join(
+    sizes = rows.groupBy(unit, group_col, *unit_order).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = running_total(sizes, [group_col], [*unit_order, unit], "_n", name="_before").join(
         starts.where(F.col("next_index").isNotNull()).select(group_col, "next_index"), group_col, "inner"
-    )
-    return with_start.withColumn(id_column, encode_serial(F.col("next_index") + F.col("_pos"))).drop(
-        "_pos", "next_index"
-    )
+    ).select(unit, (F.col("next_index") + F.col("_before")).alias("_first"))
+    in_unit = Window.partitionBy(unit).orderBy(*row_order)
+    positioned = rows.withColumn("_pos", F.row_number().over(in_unit) - 1)
+    numbered = positioned.join(blocks, unit, "inner")
+    return numbered.withColumn(id_column, encode_serial(F.col("_first") + F.col("_pos"))).drop("_pos", "_first")
 
 
 def audit_serial_ids(order_tb: DataFrame, shipment_tb: DataFrame) -> DataFrame:

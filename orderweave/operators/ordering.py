@@ -65,3 +65,41 @@ def sequential_index(
         *[tagged[c] for c in df.columns],
         (F.col("_ow_before") + tagged["_ow_local"] - F.col("_ow_first")).alias(name),
     )
+
+
+def running_total(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    value_col: str,
+    name: str = "before",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over the rows before each row of its group, in ``order_cols`` order.
+
+    The same layout as ``sequential_index``: rows are range-partitioned on
+    ``group + order`` columns, each range partition takes a running sum of
+    its own rows, and a small table of per-partition, per-group totals turns
+    into offsets.  A group holding a third of all rows is still summed by
+    many tasks.
+    """
+    group_cols = list(group_cols)
+    keys = _cols(group_cols) + _cols(order_cols)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    tagged = ranged.withColumn("_ow_part", F.spark_partition_id())
+    earlier = (
+        Window.partitionBy("_ow_part", *group_cols)
+        .orderBy(*_cols(order_cols))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = tagged.withColumn("_ow_local", F.coalesce(F.sum(value_col).over(earlier), F.lit(0)))
+    totals = tagged.groupBy("_ow_part", *group_cols).agg(F.sum(value_col).alias("_ow_n"))
+    running = Window.partitionBy(*group_cols).orderBy("_ow_part")
+    offsets = totals.withColumn("_ow_before", F.sum("_ow_n").over(running) - F.col("_ow_n")).select(
+        "_ow_part", "_ow_before", *[F.col(g).alias(f"_ow_g_{i}") for i, g in enumerate(group_cols)]
+    )
+    cond = local["_ow_part"] == offsets["_ow_part"]
+    for i, g in enumerate(group_cols):
+        cond = cond & local[g].eqNullSafe(offsets[f"_ow_g_{i}"])
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(*[local[c] for c in df.columns], (F.col("_ow_before") + F.col("_ow_local")).alias(name))

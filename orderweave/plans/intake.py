@@ -24,8 +24,10 @@ window, aggregate or join keyed by ``msg_id`` (plus the user id), so it runs
 on the co-located partitions without another shuffle of the records; the
 session allows joins to reuse a partitioning on a subset of their keys for
 this.  Tenant-level inputs (owner names, charsets, id counters) are
-broadcast after their size is checked.  Only the numbering step shuffles the
-order rows, by range, so one tenant's rows are split over many tasks.
+broadcast after their size is checked.  Numbering orders only the message
+table (one row per message) across each tenant, by range, so a tenant with a
+third of all messages is still spread over many tasks; the order rows are
+numbered inside their message and never reshuffled for it.
 """
 
 from __future__ import annotations
@@ -69,20 +71,32 @@ class Intake:
         return cls(spark, t.order_messages, t.order_tb, t.tenants)
 
     # -- parsing -----------------------------------------------------------------
-    def _materialize(self, df: DataFrame) -> DataFrame:
+    def _materialize(self, df: DataFrame, keep_partitioning: bool = True) -> DataFrame:
         """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 
         Later stages read the copy, so the Python shredding and the checks
         run once however many outputs use them, a lost executor costs a
         re-read instead of a re-parse, and each output's plan stays small.
-        The hash partitioning on ``msg_id`` is kept.
+
+        With ``keep_partitioning`` the copy keeps the stage's hash
+        partitioning on ``msg_id``, so later joins and windows on ``msg_id``
+        (or ``msg_id`` and ``user_id``) run without shuffling the records.
+        An adaptive plan reports no partitioning to its written copy, so such
+        a stage is planned without adaptive execution; the stages after it
+        are adaptive again.  The stage is kept cached while the checkpoint is
+        written, so it runs once, not once for the eager count and again for
+        the checkpoint files.
         """
         checkpoint_dir(self.spark)
-        # kept while the checkpoint is written, so the plan runs once, not
-        # once for the eager count and again for the checkpoint files
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        written = df.checkpoint(eager=True)
-        df.unpersist()
+        adaptive = self.spark.conf.get("spark.sql.adaptive.enabled")
+        if keep_partitioning:
+            self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            written = df.checkpoint(eager=True)
+            df.unpersist()
+        finally:
+            self.spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         return written
 
     @cached_property
@@ -91,7 +105,12 @@ class Intake:
 
     @cached_property
     def shredded(self) -> DataFrame:
-        return self._materialize(ops.shred_messages(self.decoded))
+        # The Python step's output carries no known partitioning, so the records
+        # are hash-partitioned on msg_id once here; the written copy keeps that
+        # partitioning, and every later join and window on msg_id (or msg_id
+        # and user_id) reuses it instead of shuffling the records again.
+        records = ops.shred_messages(self.decoded).repartition(self.partitions, "msg_id")
+        return self._materialize(records)
 
     @cached_property
     def records(self) -> DataFrame:
@@ -179,7 +198,8 @@ class Intake:
             owner_error,
             F.when(F.col("e_counter") == numbering.ID_ISSUE, F.col("e_counter")),
         )
-        return self._materialize(joined.select("msg_id", "tenant_key", "occurred_at", error.alias("error_code")))
+        outcomes = joined.select("msg_id", "tenant_key", "occurred_at", error.alias("error_code"))
+        return self._materialize(outcomes, keep_partitioning=False)
 
     @cached_property
     def passed(self) -> DataFrame:
@@ -198,9 +218,7 @@ class Intake:
         """Numbered order rows of the messages that pass."""
         rows = self.matched.join(self.passed, "msg_id", "left_semi")
         starts = self.order_counters.select("tenant_key", "next_index")
-        numbered = numbering.assign_ids(
-            rows, starts, ["occurred_at", "msg_id", "header_seq", "item_seq"], "order_id"
-        )
+        numbered = numbering.assign_ids(rows, starts, ["occurred_at"], ["header_seq", "item_seq"], "order_id")
         return numbered.select(
             "msg_id",
             F.col("item_seq").cast("int").alias("item_seq"),

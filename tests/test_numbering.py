@@ -56,3 +56,18 @@ def test_intake_ids_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_running_total_matches_a_sorted_sum(spark, partitions):
+    from orderweave.operators.ordering import running_total
+
+    rnd = random.Random(100 + partitions)
+    rows = [("hot" if rnd.random() < 0.34 else f"g{rnd.randrange(15)}", i, rnd.randrange(1, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, k bigint, n bigint")
+    got = {(r.grp, r.k): r.before for r in running_total(df, ["grp"], ["k"], "n", "before", partitions).collect()}
+    want, acc = {}, {}
+    for g, k, n in sorted(rows):
+        want[(g, k)] = acc.get(g, 0)
+        acc[g] = acc.get(g, 0) + n
+    assert got == want
