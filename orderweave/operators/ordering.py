@@ -16,6 +16,9 @@ small and shuffles otherwise.
 The numbering is deterministic as long as the order columns are unique within
 a group: range bounds come from a seeded sample, and each partition is fully
 sorted before it is numbered, so a retried task gives the same indexes.
+
+``running_total`` uses the same layout for a running sum of a value column
+(the sizes of messages, to give each message its block of ids).
 """
 
 from __future__ import annotations
