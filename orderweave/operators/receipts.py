@@ -272,14 +272,14 @@ def receipts_to_resend(files: DataFrame, order_tb: DataFrame, tenants: DataFrame
     since = files.select(F.to_date(F.min("modification_time"))).scalar()
     recent = order_tb.where(F.to_date("create_time") >= since)
     rebuilt = rebuild_receipts(recent, tenants).where(F.col("content").isNotNull())
-    listing = files.select(
+    # a name may be listed under several nodes of the tenant's folder; any copy of the right size will do
+    listing = files.groupBy(
         tenant_folder(F.col("path")).alias("_folder"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.col("length").alias("stored_size"),
-    )
+    ).agg(F.min("length").alias("stored_size"), F.collect_set("length").alias("_sizes"))
     joined = rebuilt.withColumn("_folder", F.lower("tenant_key")).join(listing, ["_folder", "file_name"], "left")
     reason = F.when(F.col("stored_size").isNull(), F.lit("MISSING")).when(
-        F.col("stored_size") != F.col("size"), F.lit("SIZE_MISMATCH")
+        ~F.array_contains("_sizes", F.col("size")), F.lit("SIZE_MISMATCH")
     )
     return joined.select(
         "tenant_key", "create_time", "file_name", reason.alias("reason"), "stored_size", "size", "content"
