@@ -17,8 +17,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 FILE_PATTERN = r"([^/]+)/([^/]+?)(\.[^./]*)?$"
+# the columns of Spark's binaryFile source
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
 
 
 def _as_messages(files: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def read_message_files(spark: SparkSession, root: str, glob: str = "*") -> DataF
 
 def message_file_stream(spark: SparkSession, root: str, glob: str = "*", max_files_per_trigger: int | None = None):
     """A streaming message table of request files as they land under ``root``."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob).option(
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob).option(
         "recursiveFileLookup", "true"
     )
     if max_files_per_trigger:

@@ -31,3 +31,23 @@ def test_files_become_messages_and_orders(spark, scratch_dir):
     results = {r.msg_id: (r.result, r.error_code) for r in intake.results.collect()}
     assert results == {"m1": ("SUCCESS", None), "m2": ("FAIL", "EAI-1004")}
     assert [r.order_id for r in intake.order_rows.collect()] == ["A000000000"]
+
+
+def test_file_stream_feeds_intake(spark, scratch_dir):
+    from orderweave.sources.files import message_file_stream
+    from orderweave.streaming.orders import appended_rows, start_order_stream
+
+    inbox = os.path.join(scratch_dir, "inbox", "TENANT01")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "m1.xml"), "wb") as fh:
+        fh.write(BODY.encode("euc_kr"))
+    tenants = spark.createDataFrame([("TENANT01", "Shop", "EUC-KR")], SCHEMAS["tenants"])
+    order_tb = spark.createDataFrame([], SCHEMAS["order_tb"])
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    stream = message_file_stream(spark, os.path.join(scratch_dir, "inbox"), "*.xml")
+    start_order_stream(stream, order_tb, tenants, out, ckpt, {"availableNow": True}).awaitTermination()
+    with open(os.path.join(inbox, "m2.xml"), "wb") as fh:
+        fh.write(BODY.replace("U1", "U2").encode("euc_kr"))
+    start_order_stream(stream, order_tb, tenants, out, ckpt, {"availableNow": True}).awaitTermination()
+    rows = sorted((r.msg_id, r.order_id, r.user_id) for r in appended_rows(spark, out).collect())
+    assert rows == [("m1", "A000000000", "U1"), ("m2", "A000000001", "U2")]
