@@ -103,3 +103,30 @@ def test_receipt_failure_after_the_table_write_is_partial(spark, data_dir, scrat
             assert (r.result, r.error_code) == (ok[msg_id].result, None)
             stored = glob.glob(f"{drop}/{tenant.lower()}/*")
             assert stored
+
+
+def test_provisioning_writes_latest_settings_and_quarantine(spark, data_dir, scratch_dir):
+    from orderweave.plans import provisioning
+
+    base = f"{data_dir}/sf0.01"
+    provisioning.write_provisioning(spark, base, scratch_dir)
+    settings = spark.read.parquet(f"{scratch_dir}/tenant_settings")
+    per_tenant = settings.groupBy("tenant_key").agg(F.count_distinct("envelope_id").alias("n")).collect()
+    assert per_tenant and all(r.n == 1 for r in per_tenant)
+    all_settings = provisioning.provision_tenants(spark, base)
+    assert settings.select("tenant_key").distinct().count() == all_settings.select("tenant_key").distinct().count()
+    bad = spark.read.parquet(f"{scratch_dir}/envelope_quarantine")
+    errors = {r.outcome: r.envelopes for r in provisioning.envelope_errors(spark, base).groupBy("outcome").agg(
+        F.sum("envelopes").alias("envelopes")).collect()}
+    assert bad.count() == sum(n for k, n in errors.items() if k != "OK")
+
+
+def test_rerun_of_delivered_messages_adds_nothing(spark, data_dir, scratch_dir):
+    from orderweave.plans.delivery import deliver_intake, not_yet_delivered
+    from orderweave.plans.intake import Intake
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    out = f"{scratch_dir}/out"
+    deliver_intake(spark, Intake(spark, t.order_messages, t.order_tb, t.tenants), out, "run-1", WHEN)
+    assert not_yet_delivered(spark, t.order_messages, out).count() == 0
+    assert not_yet_delivered(spark, t.order_messages, f"{scratch_dir}/elsewhere").count() == t.order_messages.count()
