@@ -109,7 +109,8 @@ def test_provisioning_writes_latest_settings_and_quarantine(spark, data_dir, scr
     from orderweave.plans import provisioning
 
     base = f"{data_dir}/sf0.01"
-    provisioning.write_provisioning(spark, base, scratch_dir)
+    provisioning.write_provisioning(spark, base, scratch_dir, "run-1")
+    provisioning.write_provisioning(spark, base, scratch_dir, "run-1")
     settings = spark.read.parquet(f"{scratch_dir}/tenant_settings")
     per_tenant = settings.groupBy("tenant_key").agg(F.count_distinct("envelope_id").alias("n")).collect()
     assert per_tenant and all(r.n == 1 for r in per_tenant)
@@ -130,3 +131,31 @@ def test_rerun_of_delivered_messages_adds_nothing(spark, data_dir, scratch_dir):
     deliver_intake(spark, Intake(spark, t.order_messages, t.order_tb, t.tenants), out, "run-1", WHEN)
     assert not_yet_delivered(spark, t.order_messages, out).count() == 0
     assert not_yet_delivered(spark, t.order_messages, f"{scratch_dir}/elsewhere").count() == t.order_messages.count()
+
+
+def test_receipt_names_are_never_overwritten(spark, scratch_dir):
+    import datetime as dt_
+
+    from orderweave.plans.delivery import deliver_intake
+    from orderweave.plans.intake import Intake
+    from orderweave.sources.tables import SCHEMAS
+
+    # two made-up messages of one tenant in the same second: both would name the same receipt file
+    def body(user):
+        return (f"<HEADER><USER_ID>{user}</USER_ID><NAME>Kim</NAME><ADDRESS>Seoul</ADDRESS><STATUS>N</STATUS></HEADER>"
+                f"<ITEM><USER_ID>{user}</USER_ID><ITEM_ID>I1</ITEM_ID><ITEM_NAME>Pen</ITEM_NAME><PRICE>1</PRICE></ITEM>")
+
+    at = dt_.datetime(2026, 3, 1, 9, 0, 0)
+    msgs = spark.createDataFrame(
+        [("m1", "TENANT01", at, bytearray(body("U1").encode())), ("m2", "TENANT01", at, bytearray(body("U2").encode()))],
+        SCHEMAS["order_messages"],
+    )
+    tenants = spark.createDataFrame([("TENANT01", "Shop", "EUC-KR")], SCHEMAS["tenants"])
+    order_tb = spark.createDataFrame([], SCHEMAS["order_tb"])
+    out = f"{scratch_dir}/out"
+    for _ in range(2):  # the second delivery repeats the run, as a retry would
+        written = deliver_intake(spark, Intake(spark, msgs, order_tb, tenants), out, "run-1", WHEN)
+        results = sorted((r.result, r.error_code) for r in written["results"].collect())
+        assert results == [("PARTIAL", "EAI-3005"), ("SUCCESS", None)]
+    files = glob.glob(f"{out}/files/tenant01/*")
+    assert [os.path.basename(f) for f in files] == ["RCPT_Shop_20260301090000.txt"]
