@@ -26,8 +26,9 @@ CHARSET_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the charset settings to a live session and return it.
 
-    Also makes this package importable by the Python workers that run the
-    Arrow-batched steps, by shipping it once per Spark context.
+    In a local session, also makes this package importable by the Python
+    workers that run the Arrow-batched steps, by shipping it once per Spark
+    context.
     """
     for key, value in CHARSET_SETTINGS.items():
         if spark.conf.get(key, None) != value:
@@ -40,10 +41,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add a zip of this package to the context's Python path (once per context)."""
+    """Add a zip of this package to a local context's Python path (once per context).
+
+    On a cluster the package reaches the executors the usual way
+    (``spark-submit --py-files orderweave.zip`` or an installed package), so
+    nothing is built in a machine-local folder there.
+    """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="orderweave-py-"), "orderweave")
