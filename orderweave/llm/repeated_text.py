@@ -14,7 +14,7 @@ with all text.
    then merges the shards' Burrows-Wheeler transforms: starting with one shard
    after the other, each turn extends every suffix to the left by the symbols
    its transform names and redistributes the interleaving by them, which
-   orders it eight bytes deeper.  Suffixes that still stand together when the
+   orders it one symbol of 40 bytes deeper.  Suffixes that still stand together when the
    depth reaches ``length`` start a repeated string.
 3. Seeds with very many different pieces around them, such as the middle of a
    notice in a third of all documents, would be too much for one task.  Their
@@ -35,7 +35,7 @@ from orderweave.llm.common import materialize, read_corpus
 
 LENGTH = 200
 SEED = 40
-STEP = 8
+STEP = 40  # divides LENGTH; eight times a power of two, or that plus eight
 END = 0xFF  # not a byte of UTF-8 text; closes each piece, and no two ends are equal
 SECTION = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -111,41 +111,51 @@ def cut_pieces(data: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tupl
     return seeds.view(np.int64), pieces.view(np.int64), *(c.astype(np.int64) for c in rest)
 
 
-def _grams(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The STEP bytes from each place as one number, without what follows an end; and whether they hold an end."""
-    padded = np.append(text, np.full(STEP, END, np.uint8))
+def _names(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1].astype(np.int64)
+
+
+def symbol_names(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for the STEP bytes from each place, in their order; and whether they hold an END.
+
+    What follows an END does not count.
+    """
+    padded = np.append(text, np.full(8, END, np.uint8))
     key, ended = np.zeros(len(text), np.uint64), np.zeros(len(text), bool)
-    for i in range(STEP):
+    for i in range(8):
         byte = padded[i : i + len(text)]
         key = (key << np.uint64(8)) | np.where(ended, 0, byte).astype(np.uint64)
         ended |= byte == END
-    return key, ended
-
-
-def _dense(changes: np.ndarray) -> np.ndarray:
-    return np.cumsum(changes, dtype=np.int64) - 1
-
-
-def suffix_order(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Places of a shard in the order of their suffixes, compared to ``length`` bytes at least."""
-    key, ended = _grams(text)
-    order = np.argsort(key, kind="stable")
-    changed = np.concatenate([[True], key[order][1:] != key[order][:-1]]) | ended[order]
-    rank, depth = np.empty(len(text), np.int64), STEP
-    rank[order] = _dense(changed)
-    while depth < length and not changed.all():
-        follows = np.append(rank[depth:], np.zeros(depth, np.int64))[: len(text)]
-        key = rank * len(text) + follows
-        order = np.argsort(key, kind="stable")
-        changed = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-        rank[order] = _dense(changed)
+    eight = named = _names(key)
+    ended_in_eight, size = ended, 8
+    while size < STEP:
+        more = min(size, STEP - size)
+        right, right_ended = (named, ended) if more == size else (eight, ended_in_eight)
+        follows = np.append(right[size:], np.zeros(size, np.int64))[: len(text)]
+        named = _names(named * len(text) + np.where(ended, 0, follows))
+        ended = ended | np.append(right_ended[size:], np.ones(size, bool))[: len(text)]
+        size += more
+    return named, ended
+
+
+def suffix_order(names: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Places of one shard in the order of their suffixes, compared to ``length`` bytes at least."""
+    rank, depth = names, STEP
+    while True:
+        order = np.argsort(rank)
+        ranked = rank[order]
+        changed = ranked[1:] != ranked[:-1]
+        if depth >= length or changed.all():
+            return order
+        dense = np.zeros(len(rank), np.int64)
+        dense[order[1:]] = np.cumsum(changed)
+        rank = dense * len(rank) + np.append(dense[depth:], np.zeros(depth, np.int64))[: len(rank)]
         depth *= 2
-    return order
 
 
 def _by_symbol(symbols: np.ndarray) -> np.ndarray:
     """Stable order of numbers below 2**32 by two counting passes."""
-    order = np.argsort((symbols & 0xFFFF).astype(np.uint16), kind="stable")
+    order = np.argsort(symbols.astype(np.uint16), kind="stable")
     high = (symbols >> 16).astype(np.uint16)
     return order[np.argsort(high[order], kind="stable")] if high.any() else order
 
@@ -154,36 +164,35 @@ def repeated_starts(shards: list[np.ndarray], length: int = LENGTH) -> np.ndarra
     """Places in the joined shards that start a string of ``length`` bytes which starts elsewhere too.
 
     Each shard is a run of pieces that end in END.  The transform of a shard
-    lists, for its suffixes in order, the STEP bytes before each.
+    lists, for its suffixes in order, the STEP bytes before each.  The
+    interleaving says which shard the next suffix comes from; ``together``
+    numbers the groups of suffixes that agree as deep as they are ordered.  A
+    group never holds a string that runs over an END.
     """
-    text = np.concatenate(shards)
-    n, base, order, before = len(text), 0, [], []
+    names, ended = symbol_names(np.concatenate(shards))
+    places, transforms, at = [], [], 0
     for shard in shards:
-        own = suffix_order(shard, length)
-        order.append(own + base)
-        before.append((own - STEP) % len(shard) + base)
-        base += len(shard)
-    places, source = np.concatenate(order), np.concatenate(before)
-    index = np.empty(n, np.int64)
-    index[places] = np.arange(n)
-    to_left = index[source]
-    key, ended = _grams(text)
-    for shard, end in zip(shards, np.cumsum([len(s) for s in shards]), strict=True):
-        tail = slice(max(end - STEP, end - len(shard)), end)
-        ended[tail] = True
-    symbols = np.unique(key, return_inverse=True)[1].astype(np.int64)[source]
-    ended = ended[source]
-    interleave, together = np.arange(n), np.zeros(n, np.int64)
-    for _ in range(-(-length // STEP)):
-        now = symbols[interleave]
+        order = suffix_order(names[at : at + len(shard)], length)
+        places.append(order + at)
+        transforms.append(at + (order - STEP) % len(shard))
+        at += len(shard)
+    symbols = [names[t].astype(np.uint32) for t in transforms]
+    closed = [ended[t] for t in transforms]
+    interleave = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
+    together = np.zeros(len(names), np.int32)
+    now, split = np.empty(len(names), np.uint32), np.empty(len(names), bool)
+    for _ in range(length // STEP):
+        for shard in range(len(shards)):
+            mine = interleave == shard
+            now[mine], split[mine] = symbols[shard], closed[shard]
         turn = _by_symbol(now)
-        now, moved, was = now[turn], interleave[turn], together[turn]
-        split = ended[moved]
-        split[0] = True
-        split[1:] |= (now[1:] != now[:-1]) | (was[1:] != was[:-1])
-        interleave, together = to_left[moved], _dense(split)
-    many = np.bincount(together, minlength=1)[together] > 1
-    return np.sort(places[interleave[many]])
+        interleave, was, ordered = interleave[turn], together[turn], now[turn]
+        cut = split[turn]
+        cut[0] = True
+        cut[1:] |= (ordered[1:] != ordered[:-1]) | (was[1:] != was[:-1])
+        together = np.cumsum(cut, dtype=np.int32) - 1
+    many = np.bincount(together)[together] > 1
+    return np.sort(np.concatenate([p[many[interleave == i]] for i, p in enumerate(places)]))
 
 
 def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -260,10 +269,14 @@ def _counted(pieces: DataFrame, length: int) -> DataFrame:
     return found.select(*TEXT_KEY, "start", (F.col("start") + length).alias("stop"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, task_bytes: int = 1 << 20) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, length: int = LENGTH, task_bytes: int = 1 << 20, most_pieces: int = 10_000
+) -> DataFrame:
     """(k1, k2, spans) for each text with repeated strings: the (start, stop) bytes they cover, possibly overlapping.
 
-    k1 and k2 are hashes of the text (96 bits together), so equal texts share a row.
+    k1 and k2 are hashes of the text (96 bits together), so equal texts share a
+    row.  A task merges about ``task_bytes`` of pieces; seeds with more than
+    ``most_pieces`` different ones are counted by Spark instead.
     """
     body = F.coalesce("text", F.lit(""))
     texts = docs.select(F.xxhash64(body).alias("k1"), F.hash(body).cast("long").alias("k2"), body.cast("binary").alias("body"))
@@ -284,9 +297,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, task_bytes: int = 1 <<
     open_kinds = kinds.filter("differ")
     groups = open_kinds.groupBy("seed").agg(F.count("*").alias("size"), F.min("n").alias("fewest"))
     groups = materialize(groups.filter("fewest = 1"), "groups")
-    most = min(20_000, max(200, (groups.agg(F.sum("size")).first()[0] or 0) // 512))
     wanted = open_kinds.join(groups.select(F.col("seed").alias("s"), "size"), F.col("seed") == F.col("s"))
-    wanted = wanted.select("seed", "n", "at.*", (F.col("size") > most).alias("large"))
+    wanted = wanted.select("seed", "n", "at.*", (F.col("size") > most_pieces).alias("large"))
     wanted = materialize(wanted.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("seed", "n", "start", "stop", "large")).alias("cuts")), "wanted")
     single = texts.join(wanted.withColumnsRenamed({"k1": "w1", "k2": "w2"}), (F.col("k1") == F.col("w1")) & (F.col("k2") == F.col("w2")))
     cut = single.select(*TEXT_KEY, "body", F.explode("cuts").alias("c"))
