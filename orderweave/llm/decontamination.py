@@ -37,8 +37,11 @@ def template_words(text: Column) -> Column:
 def _windows(table: DataFrame, keep: list[str], lengths: list[int]) -> DataFrame:
     """(keep, at, length, template, fillings) for every window; only plain words make a window worth matching."""
     words = table.select(*keep, template_words(F.col("text")).alias("words"))
+    # most texts have no placeholder, and then no window needs a look for one
+    words = words.withColumn("marked", F.exists("words", lambda w: w.startswith(MARK)))
     kinds = F.transform("words", lambda w: F.when(w.startswith(MARK), F.substring(w, 1, 2)).otherwise(w))
-    words = words.select(*keep, "words", kinds.alias("kinds"))
+    words = words.withColumn("kinds", F.when(F.col("marked"), kinds).otherwise(F.col("words")))
+    none = F.array().cast("array<string>")
 
     def of(length: int) -> Column:
         starts = F.when(F.size("kinds") >= length, F.sequence(F.lit(1), F.size("kinds") - length + 1))
@@ -47,7 +50,9 @@ def _windows(table: DataFrame, keep: list[str], lengths: list[int]) -> DataFrame
             lambda i: F.struct(
                 i.alias("at"),
                 F.xxhash64(F.slice("kinds", i, length)).alias("template"),
-                F.filter(F.slice("words", i, length), lambda w: w.startswith(MARK)).alias("fillings"),
+                F.when(F.col("marked"), F.filter(F.slice("words", i, length), lambda w: w.startswith(MARK)))
+                .otherwise(none)
+                .alias("fillings"),
             ),
         )
 
