@@ -2,20 +2,14 @@
 
 ``row_number`` over a window partitioned by the group sends each whole group
 to one task, so a tenant holding a third of all rows would be numbered by a
-single core.  Here the rows are instead range-partitioned on
-``group + order`` columns, so even one huge group is spread over many
-partitions in sort order.  Each partition then numbers its rows locally
-(``monotonically_increasing_id`` counts rows within a partition in iteration
-order), a small table of per-partition, per-group counts turns into offsets
-with a running sum, and offset plus local position gives the index.
+single core.  Here every group is cut into ranges of the first order column,
+and each range is numbered by itself.  A small table of row counts per group
+and range turns into offsets with a running sum; offset plus place within the
+range gives the index.
 
-The small table holds at most (partitions + groups) rows, so the join back is
-left to adaptive execution, which broadcasts it when its measured size is
-small and shuffles otherwise.
-
-The numbering is deterministic as long as the order columns are unique within
-a group: range bounds come from a seeded sample, and each partition is fully
-sorted before it is numbered, so a retried task gives the same indexes.
+The range of a row follows from its stored values alone: ten-thousand ids or
+a thousand numbers wide, or one hour.  Whatever Spark does with the rows (prune columns,
+coalesce partitions, run a task again), the counts and the places agree.
 
 ``running_total`` uses the same layout for a running sum of a value column
 (the sizes of messages, to give each message its block of ids).
@@ -27,14 +21,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
+TEXT_PREFIX = 6  # of ids with one letter and nine digits
+NUMBERS = 1024
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+def value_range(df: DataFrame, order: Column) -> Column:
+    """The range that a value of the first order column falls into; ranges sort like the values."""
+    kind = df.select(order).schema[0].dataType
+    if isinstance(kind, StringType):
+        return F.substring(order, 1, TEXT_PREFIX)
+    if isinstance(kind, IntegralType):
+        return F.floor(order / NUMBERS)
+    return F.struct(F.to_date(order).alias("day"), F.hour(order).alias("hour"))
+
+
+def _with_offsets(
+    df: DataFrame, group_cols: list[str], order: list[Column], size: Column, place: Column, name: str, partitions: int | None
+) -> DataFrame:
+    """Add ``name``: ``place`` within the row's range plus the ``size`` of the ranges before it."""
+    tagged = df.withColumn("_ow_range", value_range(df, order[0]))
+    totals = tagged.groupBy(*group_cols, "_ow_range").agg(size.alias("_ow_n"))
+    running = Window.partitionBy(*group_cols).orderBy("_ow_range")
+    offsets = totals.select(
+        *[F.col(g).alias(f"_ow_g_{i}") for i, g in enumerate(group_cols)],
+        F.col("_ow_range").alias("_ow_of"),
+        (F.sum("_ow_n").over(running) - F.col("_ow_n")).alias("_ow_before"),
+    )
+    if partitions:
+        tagged = tagged.repartition(partitions, *group_cols, "_ow_range")
+    local = tagged.withColumn("_ow_place", place)
+    cond = local["_ow_range"].eqNullSafe(offsets["_ow_of"])
+    for i, g in enumerate(group_cols):
+        cond = cond & local[g].eqNullSafe(offsets[f"_ow_g_{i}"])
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(*[local[c] for c in df.columns], (F.col("_ow_before") + F.col("_ow_place")).alias(name))
+
+
 def sequential_index(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -43,31 +71,9 @@ def sequential_index(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its group in ``order_cols`` order."""
-    group_cols = list(group_cols)
-    keys = _cols(group_cols) + _cols(order_cols)
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    tagged = (
-        ranged.sortWithinPartitions(*keys)
-        .withColumn("_ow_mid", F.monotonically_increasing_id())
-        .withColumn("_ow_part", F.shiftright("_ow_mid", _LOCAL_BITS))
-        .withColumn("_ow_local", F.col("_ow_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
-    )
-    counts = tagged.groupBy("_ow_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_ow_n"), F.min("_ow_local").alias("_ow_first")
-    )
-    running = Window.partitionBy(*group_cols).orderBy("_ow_part")
-    offsets = counts.withColumn("_ow_before", F.sum("_ow_n").over(running) - F.col("_ow_n")).drop("_ow_n")
-    renamed = offsets.select(
-        "_ow_part", "_ow_first", "_ow_before", *[F.col(g).alias(f"_ow_g_{i}") for i, g in enumerate(group_cols)]
-    )
-    cond = tagged["_ow_part"] == renamed["_ow_part"]
-    for i, g in enumerate(group_cols):
-        cond = cond & tagged[g].eqNullSafe(renamed[f"_ow_g_{i}"])
-    joined = tagged.join(renamed, cond, "inner")
-    return joined.select(
-        *[tagged[c] for c in df.columns],
-        (F.col("_ow_before") + tagged["_ow_local"] - F.col("_ow_first")).alias(name),
-    )
+    group_cols, order = list(group_cols), _cols(order_cols)
+    place = F.row_number().over(Window.partitionBy(*group_cols, "_ow_range").orderBy(*order)) - 1
+    return _with_offsets(df, group_cols, order, F.count(F.lit(1)), place, name, partitions)
 
 
 def running_total(
@@ -78,31 +84,8 @@ def running_total(
     name: str = "before",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value_col`` over the rows before each row of its group, in ``order_cols`` order.
-
-    The same layout as ``sequential_index``: rows are range-partitioned on
-    ``group + order`` columns, each range partition takes a running sum of
-    its own rows, and a small table of per-partition, per-group totals turns
-    into offsets.  A group holding a third of all rows is still summed by
-    many tasks.
-    """
-    group_cols = list(group_cols)
-    keys = _cols(group_cols) + _cols(order_cols)
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
-    tagged = ranged.withColumn("_ow_part", F.spark_partition_id())
-    earlier = (
-        Window.partitionBy("_ow_part", *group_cols)
-        .orderBy(*_cols(order_cols))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = tagged.withColumn("_ow_local", F.coalesce(F.sum(value_col).over(earlier), F.lit(0)))
-    totals = tagged.groupBy("_ow_part", *group_cols).agg(F.sum(value_col).alias("_ow_n"))
-    running = Window.partitionBy(*group_cols).orderBy("_ow_part")
-    offsets = totals.withColumn("_ow_before", F.sum("_ow_n").over(running) - F.col("_ow_n")).select(
-        "_ow_part", "_ow_before", *[F.col(g).alias(f"_ow_g_{i}") for i, g in enumerate(group_cols)]
-    )
-    cond = local["_ow_part"] == offsets["_ow_part"]
-    for i, g in enumerate(group_cols):
-        cond = cond & local[g].eqNullSafe(offsets[f"_ow_g_{i}"])
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(*[local[c] for c in df.columns], (F.col("_ow_before") + F.col("_ow_local")).alias(name))
+    """Add ``name``: the sum of ``value_col`` over the rows before each row of its group, in ``order_cols`` order."""
+    group_cols, order = list(group_cols), _cols(order_cols)
+    earlier = Window.partitionBy(*group_cols, "_ow_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.coalesce(F.sum(value_col).over(earlier), F.lit(0))
+    return _with_offsets(df, group_cols, order, F.sum(value_col), place, name, partitions)

@@ -9,7 +9,7 @@ pending, so they return on every run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderweave.functions.serial import encode_serial
@@ -52,22 +52,12 @@ def screen_pending(pending: DataFrame) -> DataFrame:
 def assign_chunks(pending: DataFrame, size: int = CHUNK_SIZE, max_chunks: int | None = MAX_CHUNKS) -> DataFrame:
     """Add ``place`` (0-based rank by order id per tenant) and ``chunk_no``; apply the cap.
 
-    With a cap, the ``row_number`` filter is planned as a group limit that
-    already cuts each tenant to ``size * max_chunks`` rows per partition
-    before the shuffle, so a huge tenant never moves whole into one task.
-    Without a cap, places come from the range-partitioned numbering, which
-    spreads one tenant's rows over many tasks.
+    Places come from the numbering by ranges of ids, with or without a cap, so
+    no task ever holds a tenant's whole backlog.
     """
-    if max_chunks is None:
-        ranked = sequential_index(pending, ["tenant_key"], ["order_id"], name="place")
-    else:
-        by_id = Window.partitionBy("tenant_key").orderBy("order_id")
-        ranked = (
-            pending.withColumn("_rn", F.row_number().over(by_id))
-            .where(F.col("_rn") <= size * max_chunks)
-            .withColumn("place", F.col("_rn") - 1)
-            .drop("_rn")
-        )
+    ranked = sequential_index(pending, ["tenant_key"], ["order_id"], name="place")
+    if max_chunks is not None:
+        ranked = ranked.where(F.col("place") < size * max_chunks)
     place = F.col("place").cast("bigint")
     return ranked.withColumn("place", place).withColumn("chunk_no", (F.floor(place / size) + 1).cast("int"))
 
@@ -82,8 +72,8 @@ def number_shipments(read: DataFrame, counters: DataFrame) -> DataFrame:
 
     ``read`` is the run's screened, chunked rows; ``counters`` holds
     tenant_key and next_index (null for a malformed counter: nothing ships).
-    Positions come from the range-partitioned numbering, so an uncapped run
-    of a huge tenant is numbered by many tasks.
+    Positions come from the numbering by ranges of ids, so a huge tenant is
+    numbered by many tasks.
     """
     accepted = read.where(F.col("outcome") == ACCEPTED)
     numbered = sequential_index(accepted, ["tenant_key"], ["order_id"], name="_k").join(

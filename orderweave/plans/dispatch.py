@@ -74,7 +74,9 @@ class Dispatch:
         )
         detail = results.skip_detail(skips, "tenant_key")
         chunks = read.groupBy("tenant_key").agg(F.max("chunk_no").alias("chunks"))
-        made = self.shipments.groupBy("tenant_key").agg(F.count(F.lit(1)).alias("processed"))
+        made = read.where(F.col("outcome") == shipments.ACCEPTED).groupBy("tenant_key").agg(
+            F.count(F.lit(1)).alias("processed")
+        )
         counters = numbering.counters_for(tenants, self.shipment_tb, "shipment_id").select(
             "tenant_key", F.col("error_code").alias("_err")
         )

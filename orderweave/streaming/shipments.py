@@ -104,7 +104,7 @@ class ShipmentStream:
 
         return run
 
-    def drain(self, spark: SparkSession, last_batch: int | None, max_runs: int = 1000) -> int:
+    def drain(self, spark: SparkSession, last_batch: int | None) -> int:
         """Run dispatch with no new arrivals until a run ships nothing; returns the runs made.
 
         The runs are named after the last micro-batch, so they sort after it
@@ -112,10 +112,10 @@ class ShipmentStream:
         """
         base = batch_run_id(last_batch) if last_batch is not None else "batch-"
         empty = spark.createDataFrame([], PENDING_SCHEMA)
-        for n in range(1, max_runs + 1):
-            if self.run(spark, empty, f"{base}-drain-{n:06d}") == 0:
-                return n
-        return max_runs
+        runs = 1
+        while self.run(spark, empty, f"{base}-drain-{runs:06d}"):
+            runs += 1
+        return runs
 
     def shipments(self, spark: SparkSession) -> DataFrame:
         made = read_runs(spark, self.path("shipments"), stored_schema(SHIPMENT_SCHEMA))

@@ -1,13 +1,16 @@
 """Consecutive numbering: exact, independent of partitioning, and never one task per group."""
 
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderweave.functions.serial import decode_serial, encode_serial, is_serial
+from orderweave.operators.numbering import id_gaps
 from orderweave.operators.ordering import sequential_index
 from orderweave.plans import intake
+from orderweave.plans.dispatch import Dispatch
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7, 16])
@@ -71,3 +74,34 @@ def test_running_total_matches_a_sorted_sum(spark, partitions):
         want[(g, k)] = acc.get(g, 0)
         acc[g] = acc.get(g, 0) + n
     assert got == want
+
+
+def test_a_large_backlog_ships_whole_with_default_settings(spark):
+    """Made-up orders: wide rows, several tenants, the full result written rather than counted."""
+    n = 1_500_000
+    orders = spark.range(n).select(
+        F.concat(F.lit("A"), F.lpad(F.floor(F.col("id") / 3).cast("string"), 9, "0")).alias("order_id"),
+        F.concat(F.lit("T"), (F.col("id") % 3).cast("string")).alias("tenant_key"),
+        F.lit("item").alias("item_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("address"),
+        F.lit("N").alias("status"),
+    )
+    none = spark.createDataFrame([], "shipment_id string, tenant_key string, order_id string")
+    path = f"{tempfile.mkdtemp(prefix='orderweave-numbering-')}/shipments"
+    Dispatch(orders, none, max_chunks=None).shipments.write.parquet(path)
+    made = spark.read.parquet(path)
+    index = decode_serial("shipment_id")
+    for row in made.groupBy("tenant_key").agg(F.count("*"), F.count_distinct("shipment_id"), F.min(index), F.max(index)).collect():
+        assert tuple(row)[1:] == (n // 3, n // 3, 0, n // 3 - 1)
+    capped = f"{path}-capped"
+    Dispatch(orders, none).shipments.write.parquet(capped)
+    assert spark.read.parquet(capped).count() == 3 * 5000
+
+
+def test_gaps_are_found_among_many_ids(spark):
+    ids = spark.range(300_000).select(
+        F.lit("order").alias("id_kind"), F.lit("T").alias("tenant_key"), encode_serial(F.col("id") * 2).alias("id"),
+        (F.col("id") * 2).alias("id_index"), F.lit(False).alias("malformed"),
+    )
+    gaps = id_gaps(ids)
+    assert gaps.agg(F.count("*"), F.min("missing"), F.max("missing")).first() == (299_999, 1, 1)
