@@ -37,7 +37,7 @@ _NAME = r"\p{Lu}[\p{L}'-]+"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "card": r"(?<![\d+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)",
@@ -53,6 +53,10 @@ def entity_kind(value: Column) -> Column:
     return kind.otherwise("person")
 
 
+def _characters(value: Column) -> Column:
+    return F.filter(F.split(value, ""), lambda c: c != "")
+
+
 def _number(*parts: Column | str | int) -> Column:
     """A keyed 63-bit number."""
     return F.shiftrightunsigned(F.xxhash64(*(p if isinstance(p, Column) else F.lit(p) for p in parts)), 1)
@@ -83,12 +87,12 @@ def _refill(value: Column, digits: Column) -> Column:
         place = F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", ""))
         return F.when(c.rlike(r"\d"), F.substring(digits, place, F.lit(1))).otherwise(c)
 
-    return F.array_join(F.transform(F.split(value, "(?!^)"), fill), "")
+    return F.array_join(F.transform(_characters(value), fill), "")
 
 
 def _check_digit(digits: Column) -> Column:
     """The Luhn check digit for a string of 15 digits."""
-    doubled = F.transform(F.split(digits, "(?!^)"), lambda c, i: c.try_cast("int") * F.when(i % 2 == 0, 2).otherwise(1))
+    doubled = F.transform(_characters(digits), lambda c, i: c.try_cast("int") * F.when(i % 2 == 0, 2).otherwise(1))
     total = F.aggregate(doubled, F.lit(0), lambda a, d: a + F.when(d > 9, d - 9).otherwise(d))
     return ((10 - total % 10) % 10).cast("string")
 
@@ -129,7 +133,7 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
         letter = F.substring(F.lit(letters), (number % 26 + 1).cast("int"), F.lit(1))
         return F.when(c.rlike("[0-9]"), (number % 10).cast("string")).when(c.rlike("[A-Za-z]"), letter).otherwise(c)
 
-    replaced = F.transform(F.concat(F.split(local, "(?!^)"), F.array_repeat(F.lit("0"), 3 * attempt)), redraw)
+    replaced = F.transform(F.concat(_characters(local), F.array_repeat(F.lit("0"), 3 * attempt)), redraw)
     email = F.concat(F.array_join(replaced, ""), F.lit("@"), F.substring(F.sha2(F.concat(F.lit(key), domain), 256), 1, 10), F.lit(".example"))
 
     title = F.regexp_extract(value, rf"^(?:{_TITLE})\.?\x20", 0)
