@@ -18,12 +18,6 @@ ID_ISSUE = "EAI-4002"
 ID_EXHAUSTED = "EAI-4003"
 
 
-def greatest_ids(table: DataFrame, id_column: str) -> DataFrame:
-    """Per tenant: ``max_id`` (binary text order), ``max_index``, ``next_index`` and ``error_code``."""
-    maxima = table.groupBy("tenant_key").agg(F.max(id_column).alias("max_id"))
-    return with_next_index(maxima)
-
-
 def with_next_index(maxima: DataFrame) -> DataFrame:
     """Decode ``max_id`` (may be null) into the next free index or an error code."""
     max_index = decode_serial("max_id")

@@ -211,28 +211,28 @@ def resent_messages(messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame) -> DataFrame:
     """Messages whose start time is older than that of a message earlier in table order.
 
-    Table order is the scan order.  The running maximum of earlier start
-    times is computed per scan partition and carried across partitions
-    through a small per-partition table, so no step sees the whole table.
-    Columns: msg_id, tenant_key, occurred_at, position, newest_before,
-    lag_seconds.
+    Table order is the order of the files' names and of the rows within each
+    file, so ``messages`` has to come straight from files.  The running
+    maximum of earlier start times is computed per range of rows and carried
+    across ranges through a small table, so no step sees the whole table.
+    Columns: msg_id, tenant_key, occurred_at, file, position (row in the
+    file), newest_before, lag_seconds.
     """
-    tagged = messages.select("msg_id", "tenant_key", "occurred_at").withColumn(
-        "position", F.monotonically_increasing_id()
-    )
-    first = tagged.groupBy("msg_id").agg(F.min("position").alias("position"))
-    once = tagged.join(first, ["msg_id", "position"])
-    part = F.shiftright("position", 33)
-    per_part = once.groupBy(part.alias("_part")).agg(F.max("occurred_at").alias("_pmax"))
-    before = per_part.withColumn(
-        "_carry", F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_part", "_carry")
-    within = Window.partitionBy("_part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    local = once.withColumn("_part", part).withColumn("_local", F.max("occurred_at").over(within))
-    joined = local.join(before, "_part", "left")
+    tagged = messages.select(
+        "msg_id", "tenant_key", "occurred_at",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"),
+    )
+    first = tagged.groupBy("msg_id").agg(F.min(F.struct("file", "position")).alias("_at"))
+    first = first.select("msg_id", "_at.file", "_at.position")
+    once = tagged.join(first, ["msg_id", "file", "position"]).withColumn("_part", F.floor(F.col("position") / 10_000))
+    per_part = once.groupBy("file", "_part").agg(F.max("occurred_at").alias("_pmax"))
+    earlier = Window.orderBy("file", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_part.select("file", "_part", F.max("_pmax").over(earlier).alias("_carry"))
+    within = Window.partitionBy("file", "_part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    local = once.withColumn("_local", F.max("occurred_at").over(within))
     newest = F.greatest("_local", "_carry")
-    late = joined.where(F.col("occurred_at") < newest)
+    late = local.join(before, ["file", "_part"]).where(F.col("occurred_at") < newest)
     return late.select(
-        "msg_id", "tenant_key", "occurred_at", "position", newest.alias("newest_before"),
+        "msg_id", "tenant_key", "occurred_at", "file", "position", newest.alias("newest_before"),
         F.timestamp_diff("SECOND", F.col("occurred_at"), newest).alias("lag_seconds"),
     )

@@ -46,7 +46,9 @@ def read_runs(spark: SparkSession, path: str, schema: StructType) -> DataFrame |
     """All runs of the table at ``path`` (with ``run_id``), or None when nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -59,12 +61,3 @@ def runs_before(spark: SparkSession, path: str, run_id: str, schema: StructType)
 def one_run(spark: SparkSession, path: str, run_id: str, schema: StructType) -> DataFrame:
     """Rows of run ``run_id`` alone (without ``run_id``)."""
     return spark.read.schema(schema).parquet(path).where(F.col(RUN) == run_id).drop(RUN)
-
-
-def latest_run_before(spark: SparkSession, path: str, run_id: str, schema: StructType) -> DataFrame | None:
-    """Rows of the latest run before ``run_id``, or None when there is none."""
-    df = read_runs(spark, path, schema)
-    if df is None:
-        return None
-    last = df.where(F.col(RUN) < run_id).agg(F.max(RUN)).first()[0]
-    return None if last is None else df.where(F.col(RUN) == last).drop(RUN)

@@ -106,6 +106,10 @@ def b64(value: str) -> bytes | None:
         return None
 
 
+class Digits(str):
+    """A JSON number, kept as written."""
+
+
 def scalar_text(v):
     if isinstance(v, (list, dict)) or (isinstance(v, tuple)):
         return None
@@ -115,7 +119,7 @@ def scalar_text(v):
 def unpack(body: str):
     """(rows, error, missing): rows are (block, field, value)."""
     try:
-        root = json.loads(body, object_pairs_hook=lambda pairs: ("obj", pairs), parse_float=str, parse_int=str,
+        root = json.loads(body, object_pairs_hook=lambda pairs: ("obj", pairs), parse_float=Digits, parse_int=Digits,
                           parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (ValueError, RecursionError):
         return [], "EAI-1003", None
@@ -155,7 +159,7 @@ def unpack(body: str):
                 return [], "EAI-1001", name
             rows += [(name, k, x) for k, x in fields.items()]
         else:
-            text = scalar_text(v) if found and not is_obj(v) and not isinstance(v, list) else None
+            text = v if found and isinstance(v, str) and not isinstance(v, Digits) else None
             if text is None or not text.strip():
                 return [], "EAI-1001", name
             rows.append(("ROOT", name, text))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderweave.operators import receipts as receipt_ops
 from orderweave.plans import audit, dispatch, receipts
+from orderweave.plans.intake import Intake
 from orderweave.sources.tables import Tables
 
 WHEN = dt.datetime(2026, 4, 1, 0, 5, 0)
@@ -159,3 +160,23 @@ def test_receipt_names_are_never_overwritten(spark, scratch_dir):
         assert results == [("PARTIAL", "EAI-3005"), ("SUCCESS", None)]
     files = glob.glob(f"{out}/files/tenant01/*")
     assert [os.path.basename(f) for f in files] == ["RCPT_Shop_20260301090000.txt"]
+
+
+def test_two_deliveries_into_one_folder_share_no_id(spark, data_dir, scratch_dir):
+    from orderweave.plans.delivery import deliver_intake
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    half = F.pmod(F.xxhash64("msg_id"), F.lit(2)) == 0
+    for run, messages in (("run-1", t.order_messages.where(half)), ("run-2", t.order_messages)):
+        deliver_intake(spark, Intake(spark, messages, t.order_tb, t.tenants), f"{scratch_dir}/out", run, dt.datetime(2026, 4, 1))
+    rows = spark.read.parquet(f"{scratch_dir}/out/order_rows")
+    whole = Intake(spark, t.order_messages, t.order_tb, t.tenants).order_rows.count()
+    assert rows.count() == rows.select("tenant_key", "order_id").distinct().count() == whole
+
+
+def test_receipts_for_another_file_system_are_reported_as_not_stored(spark):
+    from orderweave.plans.delivery import write_receipt_files
+
+    one = spark.createDataFrame([("m", "T", "a.txt", b"x")], "msg_id string, tenant_key string, file_name string, content binary")
+    row = write_receipt_files(one, "hdfs://example.invalid/inbound").first()
+    assert (row.written, row.error) == (None, "EAI-3005")
