@@ -191,7 +191,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "value")
     places = docs.filter(has).select(digest.alias("digest"), found).distinct()
     places = materialize(places, "places")
-    values = places.select("value").distinct().withColumn("kind", entity_kind(F.col("value")))
+    # a surrogate takes long for its few bytes, so the work is dealt out by number of places, not by size
+    tasks = 1 + places.count() // 5000
+    values = places.select("value").distinct().repartition(tasks, "value").withColumn("kind", entity_kind(F.col("value")))
     given = assign_surrogates(values, key).select("value", "surrogate")
     filled = places.join(given, "value").groupBy("digest").agg(
         F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("surrogates")
