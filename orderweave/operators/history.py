@@ -307,3 +307,78 @@ def history_of_dispatch(read: DataFrame, results: DataFrame, run_id: str) -> Dat
             "fail"),
         F.col("s.detail").alias("detail"),
     )
+
+
+def compare_with_log(results: DataFrame, history: DataFrame) -> DataFrame:
+    """Each intake result beside the END line that the service logged for the same transaction.
+
+    ``results`` has msg_id, result, processed and skipped; ``history`` is a
+    parsed intake log.  The latest END line of a run counts.  finding is
+    NO_MESSAGE, NO_RUN, NO_END, DIFFERENT (a null equals nothing) or AGREE.
+    """
+    ending = F.when(F.col("step") == "END", F.struct("ts", "line_id", "result", "ok", "skip"))
+    runs = history.where(F.col("full_tx_id").isNotNull()).groupBy("full_tx_id").agg(F.max(ending).alias("end"))
+    both = results.join(runs, F.col("msg_id") == F.col("full_tx_id"), "full")
+    same = (
+        (F.col("result") == F.col("end.result"))
+        & (F.col("processed") == F.col("end.ok"))
+        & (F.col("skipped") == F.col("end.skip"))
+    )
+    finding = (
+        F.when(F.col("msg_id").isNull(), "NO_MESSAGE")
+        .when(F.col("full_tx_id").isNull(), "NO_RUN")
+        .when(F.col("end").isNull(), "NO_END")
+        .when(F.coalesce(same, F.lit(False)), "AGREE")
+        .otherwise("DIFFERENT")
+    )
+    return both.select(
+        F.coalesce("msg_id", "full_tx_id").alias("msg_id"),
+        finding.alias("finding"),
+        "result",
+        "processed",
+        "skipped",
+        F.col("end.result").alias("log_result"),
+        F.col("end.ok").alias("log_ok"),
+        F.col("end.skip").alias("log_skip"),
+    )
+
+
+def overlapping_runs(history: DataFrame, if_id: str, lock_minutes: int = 4) -> DataFrame:
+    """Pairs of runs of one interface that worked at the same time.
+
+    Runs without a SENDER line read nothing and do not count; a run without an
+    END line lasts until its lock expires.  Every run is listed under each
+    hour it touches and meets the runs that start in that hour, so only runs
+    close in time are compared.
+    """
+
+    def at(step: str) -> Column:
+        return F.when(F.col("step") == step, F.col("ts"))
+
+    runs = (
+        history.where(F.col("full_tx_id").isNotNull() & (F.col("if_id") == if_id))
+        .groupBy(F.col("full_tx_id").alias("id"))
+        .agg(F.min(at("START")).alias("start"), F.max(at("END")).alias("end"), F.count(at("SENDER")).alias("sent"))
+        .where("sent > 0 and start is not null")
+    )
+    expiry = F.col("start") + F.make_dt_interval(mins=F.lit(lock_minutes))
+    runs = runs.select("id", "start", F.coalesce("end", expiry).alias("end"))
+    epoch = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
+
+    def hour(c: str) -> Column:
+        return F.timestamp_diff("HOUR", epoch, F.col(c))
+
+    first = runs.where(F.col("end") > F.col("start")).select(
+        F.col("id").alias("first_tx_id"), F.col("start").alias("first_start"), F.col("end").alias("first_end"),
+        F.explode(F.sequence(hour("start"), hour("end"))).alias("hour"),
+    )
+    second = runs.select(
+        F.col("id").alias("second_tx_id"), F.col("start").alias("second_started_at"), F.col("end").alias("second_end"),
+        hour("start").alias("hour"),
+    )
+    earlier = F.struct("first_start", "first_tx_id") < F.struct(
+        F.col("second_started_at").alias("first_start"), F.col("second_tx_id").alias("first_tx_id")
+    )
+    pairs = first.join(second, "hour").where(earlier & (F.col("second_started_at") < F.col("first_end")))
+    overlap = F.timestamp_diff("MILLISECOND", F.col("second_started_at"), F.least("first_end", "second_end"))
+    return pairs.select("first_tx_id", "second_tx_id", "second_started_at", overlap.alias("overlap_ms"))

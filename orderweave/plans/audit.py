@@ -48,6 +48,17 @@ def run_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return history.run_duration_quantiles(load_run_history(spark, base))
 
 
+def overlapping_dispatches(spark: SparkSession, base: str) -> DataFrame:
+    """Shipment dispatch runs that worked at the same time although a lock should keep them apart."""
+    return history.overlapping_runs(load_run_history(spark, base), "IF-SHP-001")
+
+
+def results_vs_log(spark: SparkSession, base: str) -> DataFrame:
+    """Each intake result compared with what the service logged for the same request."""
+    results = Intake.from_tables(spark, base).results.select("msg_id", "result", "processed", "skipped")
+    return history.compare_with_log(results, history.load_run_history(Tables(spark, base).intake_log))
+
+
 def export_history(spark: SparkSession, base: str) -> DataFrame:
     """History rows rendered back as fixed-width log lines."""
     return history.export_history(load_run_history(spark, base))

@@ -58,6 +58,8 @@ SCHEMAS: dict[str, StructType] = {
     "receipt_files": _schema(("path", S), ("modification_time", TS), ("length", L), ("content", B)),
     # one row per line of the daily run logs
     "run_log": _schema(("line_id", L), ("log_file", S), ("line", S)),
+    # one row per line of the daily logs of order intake
+    "intake_log": _schema(("line_id", L), ("log_file", S), ("line", S)),
     # provisioning responses as received
     "envelopes": _schema(("envelope_id", S), ("received_at", TS), ("body", S)),
 }
@@ -106,6 +108,10 @@ class Tables:
     def run_log(self) -> DataFrame:
         return self.read("run_log")
 
+    @cached_property
+    def intake_log(self) -> DataFrame:
+        return self.read("intake_log")
+
     @cached_property
     def envelopes(self) -> DataFrame:
         return self.read("envelopes")

@@ -58,7 +58,7 @@ def intake_batch(tenants: DataFrame, out_dir: str, receipt_dir: str | None = Non
         if issued is not None:
             ids = ids.unionByName(issued)
         intake = Intake(spark, fresh, ids, tenants)
-        written = deliver_intake(spark, intake, out_dir, run_id, dt.datetime.now(), receipt_dir)
+        written = deliver_intake(spark, intake, out_dir, run_id, dt.datetime.now(), receipt_dir, continues=False)
         maxima = written["order_rows"].groupBy("tenant_key").agg(F.max("order_id").alias("order_id"))
         write_run(maxima, f"{out_dir}/issued_maxima", run_id)
 
@@ -72,16 +72,18 @@ def start_order_stream(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    receipt_dir: str | None = None,
 ) -> StreamingQuery:
     """Start intake over the streaming DataFrame ``messages``.
 
     Output tables under ``out_dir``: order_rows, receipts, deliveries,
-    results, quarantine and history (receipt files under ``out_dir/files``).
+    results, quarantine and history.  Receipt files go to ``receipt_dir``
+    (default: ``out_dir/files``).
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for example
     ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``.
     """
     prepare(messages.sparkSession, order_tb, out_dir)
-    writer = messages.writeStream.foreachBatch(intake_batch(tenants, out_dir)).option(
+    writer = messages.writeStream.foreachBatch(intake_batch(tenants, out_dir, receipt_dir)).option(
         "checkpointLocation", checkpoint
     )
     if trigger:
