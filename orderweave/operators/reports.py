@@ -192,12 +192,13 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 def resent_messages(messages: DataFrame) -> DataFrame:
     """Messages repeating an earlier message's payload under another msg_id.
 
-    Copies are grouped by (tenant, payload) with one aggregate row per
-    content, then joined back; no pairs are formed.
+    Copies are grouped by (tenant, digest of the payload), so no body is
+    shuffled, with one aggregate row per content, then joined back; no pairs are formed.
     """
-    distinct = messages.dropDuplicates(["msg_id"]).where(F.octet_length("payload") > 0).select(
-        "msg_id", "tenant_key", "occurred_at", "payload"
+    digests = messages.where(F.octet_length("payload") > 0).select(
+        "msg_id", "tenant_key", "occurred_at", F.sha2("payload", 256).alias("payload")
     )
+    distinct = digests.dropDuplicates(["msg_id"])
     groups = distinct.groupBy("tenant_key", "payload").agg(
         F.count(F.lit(1)).alias("_n"), F.min(F.struct("occurred_at", "msg_id")).alias("_first")
     ).where(F.col("_n") >= 2)

@@ -353,7 +353,7 @@ def intake_error_trend(spark: SparkSession, base: str) -> DataFrame:
 def replay_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Failed messages with a retryable error and no later success of the same content.
 
-    The latest success per (tenant, payload) is one aggregate row per content,
+    The latest success per (tenant, digest of the payload) is one aggregate row per content,
     so a content sent many times is compared once per failed copy, never
     pairwise.
     """
@@ -365,7 +365,8 @@ def replay_candidates(spark: SparkSession, base: str) -> DataFrame:
         .join(res.where(F.col("result") == results.FAIL), "msg_id", "left_semi")
         .select("msg_id", "error_code")
     )
-    msgs = intake.messages.dropDuplicates(["msg_id"]).select("msg_id", "tenant_key", "occurred_at", "payload")
+    digest = F.sha2("payload", 256).alias("payload")
+    msgs = intake.messages.select("msg_id", "tenant_key", "occurred_at", digest).dropDuplicates(["msg_id"])
     latest_good = (
         msgs.join(res.where(F.col("result").isin(results.SUCCESS, results.PARTIAL)), "msg_id", "left_semi")
         .groupBy("tenant_key", "payload")
