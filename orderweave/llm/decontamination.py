@@ -22,13 +22,15 @@ UNITS = (
 MARK = "\u0001"
 WINDOW = 8
 BROADCAST_WINDOWS = 1_000_000
+#: a capital within a sentence starts a name; after a comma only where the text is not all in capitals
+NAME = r"\p{Lu}(?:(?<=\p{Ll}\x20\p{Lu})|(?<=[,;]\x20\p{Lu})(?!\p{Lu}))[\p{L}'-]*"
 
 
 def template_words(text: Column) -> Column:
     """Lower-case words of a text; a placeholder is MARK, a letter for its type, and what filled it."""
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), MARK, " ")
     marked = F.regexp_replace(marked, rf"(?i)(\d)\s?({UNITS})\b", f"$1 {MARK}u$2")
-    marked = F.regexp_replace(marked, r"\p{Lu}(?<=[\p{Ll},;]\x20\p{Lu})[\p{L}'-]*", f"{MARK}p$0")
+    marked = F.regexp_replace(marked, NAME, f"{MARK}p$0")
     marked = F.regexp_replace(marked, r"\d+(?:[.,]\d+)*", f"{MARK}n$0")
     words = F.split(F.lower(marked), rf"(?:[^\p{{L}}\p{{N}}{MARK}.,]|[.,](?!\d))+")
     return F.filter(words, lambda w: w != "")
@@ -74,9 +76,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     An item counts as leaked when one alignment matches at least
     ``least_share`` of its windows with consistent fillings; ``reworded`` tells
     that some filling differs.  Items shorter than a window are looked for as a
-    whole.  Null texts and texts without words hold nothing.
+    whole.  Names can only be told by their capitals, so items are looked for
+    in lower case too: that finds them in texts that are all in one case.  Null
+    texts and texts without words hold nothing.
     """
-    items = benchmark.filter("item_id is not null").select("item_id", "text").distinct()
+    items = benchmark.filter("item_id is not null").select("item_id", "text")
+    items = items.union(items.select("item_id", F.lower("text"))).distinct()
     size = F.least(F.size(template_words(F.col("text"))), F.lit(window))
     lengths = sorted(row[0] for row in items.select(size.alias("n")).distinct().collect() if row[0])
     if not lengths:
@@ -85,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
             [], f"doc_id {kind}, item_id bigint, windows bigint, share double, reworded boolean"
         )
     questions = _windows(items.withColumn("words_used", size), ["item_id", "words_used"], lengths)
-    questions = materialize(questions.filter("length = words_used"), "questions")
+    questions = materialize(questions.filter("length = words_used").distinct(), "questions")
     totals = questions.groupBy("item_id").agg(F.countDistinct("at").alias("of"))
     right = questions.select(
         "item_id", F.col("at").alias("item_at"), F.col("length").alias("item_length"), "template",

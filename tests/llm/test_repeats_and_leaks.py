@@ -74,6 +74,8 @@ QUESTION = "A train leaves the old station at noon with 12 coaches and travels 3
     ("text", "found"),
     [
         (f"Some text before. {QUESTION} And more.", (True, False)),
+        (QUESTION.upper(), (True, False)),
+        (QUESTION.lower().replace("12 coaches", "9 coaches"), (True, True)),
         (QUESTION.replace("340", "512").replace("Anna", "Maria"), (True, True)),
         (QUESTION.replace("get off. How far did Anna", "get off. How far did Peter"), (False, None)),
         ("A train leaves the old harbour in the morning and nobody is on it.", (False, None)),
