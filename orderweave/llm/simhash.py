@@ -200,7 +200,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each SimHash group: the one with the smallest id (all of them if ids are null)."""
-    groups = simhash_components(docs)
-    dropped = groups.filter("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` with one row of each SimHash group: the one with the smallest id.
+
+    A row without an id stays only where its group has none with one.  Of rows
+    with one id and different texts each counts as a document of its own; of
+    repeated rows one stays.
+    """
+    key = "near_duplicate_key"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    named = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key).alias("id"), "text")
+    dropped = simhash_components(named, "id").filter("id <> component_id").select(f"id.{key}").distinct()
+    return keyed.join(dropped, key, "left_anti").dropDuplicates([key]).select(*docs.columns)

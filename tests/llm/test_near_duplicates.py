@@ -67,6 +67,14 @@ def test_fingerprints_and_groups(spark):
     assert simhash_components(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d"), (3, "other words here"), (3, "a b c D"), (None, "a b c d")]
+    rows += [(None, "nobody knows this one"), (None, "nobody knows this one"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, id string")
+    kept = sorted(((r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()), key=str)
+    assert kept == [(1, "a b c d"), (3, "other words here"), (4, None), (None, "nobody knows this one")]
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 5])
 def test_close_pairs_miss_nothing(spark, distance):
     rnd = random.Random(distance)
