@@ -111,6 +111,7 @@ def allocate_thresholds(n: int, share: np.ndarray, parts: list[list[int]], dista
     The cost of a part at threshold t is its look-ups plus the pairs of
     fingerprints expected to differ in at most t of its bits.
     """
+    n = max(n, 1)  # an empty table would make the longest list of look-ups as cheap as the shortest
     agree = share**2 + (1 - share) ** 2
     best = {0: (0.0, [])}
     for part in parts:
