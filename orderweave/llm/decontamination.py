@@ -125,5 +125,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark question."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark question.
+
+    The ids found are written first: Spark then knows how many there are, and
+    shuffles the texts only where they are too many to broadcast.
+    """
+    leaks = materialize(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
+    return docs.join(leaks, "doc_id", "left_anti")

@@ -206,9 +206,18 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     A row without an id stays only where its group has none with one.  Of rows
     with one id and different texts each counts as a document of its own; of
     repeated rows one stays.
+
+    The rows to look at again (id and hash, no text) are written first, so
+    that Spark knows their size when it plans the join: texts are shuffled
+    only where there are too many such rows to broadcast.
     """
     key = "near_duplicate_key"
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    named = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key).alias("id"), "text")
-    dropped = simhash_components(named, "id").filter("id <> component_id").select(f"id.{key}").distinct()
-    return keyed.join(dropped, key, "left_anti").dropDuplicates([key]).select(*docs.columns)
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")))
+    named = keyed.select(F.struct(F.col("doc_id").isNull().alias("no_id"), key).alias("id"), "text")
+    groups = simhash_components(named, "id").groupBy(F.col(f"id.{key}").alias("_row")).agg(
+        F.max(F.col("id") != F.col("component_id")).alias("_dropped"), F.count("*").alias("_copies")
+    )
+    again = materialize(groups.filter("_dropped or _copies > 1").select("_row", "_dropped"), "dropped")
+    alone = keyed.join(again, keyed[key] == again["_row"], "left_anti")
+    repeated = keyed.join(again.filter("not _dropped"), keyed[key] == F.col("_row"), "left_semi")
+    return alone.union(repeated.dropDuplicates([key])).select(*docs.columns)
