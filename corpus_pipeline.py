@@ -2,7 +2,7 @@
 
 Toxic documents go, one document of each group of near-duplicates stays, texts
 that hold benchmark questions go, the rest is mixed to target weights, and the
-result is tokenized and put into training order.
+result is tokenized, put into training order and written as shards.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from orderweave.llm.decontamination import drop_leaks
 from orderweave.llm.mixing import mix, repeat_documents
 from orderweave.llm.simhash import drop_near_duplicates
 from orderweave.llm.toxicity import drop_toxic
-from orderweave.llm.training_order import rank_file, training_order
+from orderweave.llm.training_order import rank_file, stored_order
 
 
 def without_toxic_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return training_order(docs, rank_file())
+    return stored_order(docs, rank_file())
 
 
 STAGES = [

@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderweave.llm.common import materialize, read_corpus
+from orderweave.llm.common import materialize, new_folder, read_corpus, remove_folder
 
 #: how byte-level BPE vocabularies of this family split a text before merging
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -115,7 +115,11 @@ def training_order(
     docs: DataFrame, ranks: bytes, key: int = 2026, length: int = SEQUENCE, per_shard: int = RECORDS_PER_SHARD
 ) -> DataFrame:
     """All sequences with their slot, in ranges of slots: (slot, shard, record, doc_ids, n_tokens, tokens)."""
-    packed = materialize(pack_sequences(docs, ranks, length), "sequences")
+    return in_slots(materialize(pack_sequences(docs, ranks, length), "sequences"), key, per_shard)
+
+
+def in_slots(packed: DataFrame, key: int, per_shard: int) -> DataFrame:
+    """``training_order`` for sequences that are already written to files."""
     # the place of a row in its written file never changes, so the numbers are the same however often they are read
     placed = packed.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     files = materialize(placed.groupBy("file").agg(F.count("*").alias("rows")), "files")
@@ -141,16 +145,68 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     rows.write.partitionBy("shard").option("lineSep", end.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
 
 
+def _records(files: DataFrame, first: int, length: int, *keep: str) -> DataFrame:
+    """(keep, record, tokens) of whole files (content, length), from record ``first`` on."""
+    stride = 2 * length
+    numbers = F.sequence(F.lit(first), F.floor(F.col("length") / stride).cast("int") - 1)
+
+    def cut(content: Column) -> Column:
+        return F.transform(
+            numbers, lambda i: F.struct(i.alias("record"), F.substring(content, i * stride + 1, F.lit(stride)).alias("tokens"))
+        )
+
+    # a column is copied each time it is read, the variable of a lambda is not: a file is copied once, not once a record
+    records = F.element_at(F.transform(F.array("content"), cut), 1)
+    return files.filter(F.col("length") > first * stride).select(*keep, F.explode(records).alias("r")).select(*keep, "r.record", "r.tokens")
+
+
 def read_shard(spark: SparkSession, path: str, shard: int, record: int = 0, length: int = SEQUENCE) -> DataFrame:
     """(record, tokens) of one written shard from a record on, in order."""
-    stride = 2 * length
-    file = spark.read.format("binaryFile").load(f"{path}/shard={shard}")
-    at = F.explode(F.sequence(F.lit(record), F.floor(F.col("length") / stride) - 1))
-    return file.filter(F.col("length") > record * stride).select("content", at.alias("record")).select(
-        "record", F.substring("content", (F.col("record") * stride + 1).cast("int"), F.lit(stride)).alias("tokens")
+    return _records(spark.read.format("binaryFile").load(f"{path}/shard={shard}"), record, length)
+
+
+def read_shards(spark: SparkSession, path: str, length: int = SEQUENCE) -> DataFrame:
+    """(shard, record, tokens) of all written shards."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    shard = F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).try_cast("long")
+    return _records(files.withColumn("shard", shard), 0, length, "shard")
+
+
+def stored_order(
+    docs: DataFrame,
+    ranks: bytes,
+    path: str | None = None,
+    key: int = 2026,
+    length: int = SEQUENCE,
+    per_shard: int = RECORDS_PER_SHARD,
+) -> DataFrame:
+    """The rows of ``training_order``, written as shards to ``path`` and read back from there.
+
+    Without a path the shards get a new folder in the checkpoint folder.  The
+    files hold tokens only, so the documents of each sequence are kept beside
+    them and joined by slot.
+    """
+    spark = docs.sparkSession
+    path = path or new_folder(spark, "shards")
+    sequences = new_folder(spark, "sequences")
+    packed = pack_sequences(docs, ranks, length)
+    packed.write.option("compression", "zstd").parquet(sequences)
+    ordered = in_slots(spark.read.schema(packed.schema).parquet(sequences), key, per_shard)
+    write_shards(ordered, path)
+    about = materialize(ordered.select("slot", "doc_ids", "n_tokens"), "documents-of-slots")
+    remove_folder(spark, sequences)  # the shards hold its tokens now
+    about = about.withColumn("tokens", F.lit(None).cast("binary"))
+    slot = F.col("shard") * per_shard + F.col("record")
+    none = (F.lit(None).cast(about.schema[name].dataType).alias(name) for name in ("doc_ids", "n_tokens"))
+    both = about.union(read_shards(spark, path, length).select(slot, *none, "tokens"))
+    # ranges of slots bring the two rows of a slot together and leave the result in order
+    rows = both.repartitionByRange("slot").groupBy("slot").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("doc_ids", "n_tokens", "tokens"))
     )
+    shard = F.floor(F.col("slot") / per_shard).cast("long").alias("shard")
+    return rows.select("slot", shard, (F.col("slot") % per_shard).alias("record"), "doc_ids", "n_tokens", "tokens")
 
 
 def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole corpus as token sequences in training order."""
-    return training_order(read_corpus(spark, folder, "documents"), rank_file())
+    """The whole corpus as token sequences in training order, written as shards and read from them."""
+    return stored_order(read_corpus(spark, folder, "documents"), rank_file())
