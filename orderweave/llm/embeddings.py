@@ -57,6 +57,21 @@ def packed_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return table.select(id_col, vector_col).mapInArrow(run, f"id {kind}, vector binary")
 
 
+def keep_apart(rows: np.ndarray, least_cosine: float, most: int) -> np.ndarray:
+    """At most ``most`` of the unit vectors ``rows``, in order, none within ``least_cosine`` of one taken before.
+
+    A dense group then has few pivots of its own, so all its members name the same ones.
+    """
+    free, taken = np.ones(len(rows), bool), []
+    for i in range(len(rows)):
+        if free[i]:
+            taken.append(i)
+            if len(taken) == most:
+                break
+            free &= rows @ rows[i] < least_cosine
+    return rows[taken]
+
+
 def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, named: int) -> DataFrame:
     """``vectors`` (node, copies, vector) with ``named``: the numbers of the nearest pivots, nearest first."""
     names = [*vectors.columns, "named"]
@@ -125,17 +140,19 @@ def linked_vectors(
 ) -> DataFrame:
     """(node, links, root) rows from the blocks of all lists, for ``vectors`` (node, copies, vector) without repeats.
 
-    Pivots are a sample of the vectors, twice the square root of their number
-    and at most MOST_PIVOTS; every vector is indexed.
+    Pivots are a sample of the vectors, at most twice the square root of their
+    number and MOST_PIVOTS, any two at least twice as far apart as a link reaches
+    (in 1 - cosine); every vector is indexed.
     """
     spark = vectors.sparkSession
     n = vectors.count()
     sample = vectors.orderBy(F.xxhash64("node", F.lit(seed)), "node").select("vector")
-    rows = [r[0] for r in sample.limit(min(MOST_PIVOTS, max(2, int(2 * n**0.5)))).collect()]
+    most = min(MOST_PIVOTS, max(2, int(2 * n**0.5)))
+    rows = [r[0] for r in sample.limit(2 * most).collect()]
     schema = "node bigint, links bigint, root bigint"
     if not rows:
         return spark.createDataFrame([], schema)
-    pivots = _unit(np.frombuffer(b"".join(map(bytes, rows)), "<f4").reshape(len(rows), -1))
+    pivots = keep_apart(_unit(np.frombuffer(b"".join(map(bytes, rows)), "<f4").reshape(len(rows), -1)), 2 * least_cosine - 1, most)
     count, named = len(pivots), min(named, len(pivots))
     shared = min(shared, named)
     index = materialize(nearest_pivots(vectors, pivots, named), "index")

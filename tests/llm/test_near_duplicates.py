@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderweave.llm.common import components
-from orderweave.llm.embeddings import vector_groups
+from orderweave.llm.embeddings import LEAST_COSINE, NAMED_PIVOTS, SHARED_PIVOTS, keep_apart, vector_groups
 from orderweave.llm.simhash import close_pairs, drop_near_duplicates, simhash, simhash_components
 
 
@@ -114,3 +114,19 @@ def test_vectors(spark):
     assert all(got[i][0] <= links[i] for i in good)
     assert sum(got[i][0] for i in good) >= 0.9 * sum(links.values()) > 0
     assert vector_groups(table.filter(F.lit(False))).count() == 0
+
+
+def test_members_of_a_dense_group_name_the_same_pivots():
+    rnd = np.random.default_rng(1)
+    centre = rnd.normal(size=64)
+    noisy = centre / np.linalg.norm(centre) + 0.022 * rnd.normal(size=(4000, 64))
+    rows = np.concatenate([noisy, rnd.normal(size=(8000, 64))])[rnd.permutation(12000)]
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    pivots = keep_apart(rows[:8192], 2 * LEAST_COSINE - 1, 4096)
+    assert len(pivots) == 4096
+    group = rows[rows @ centre > 0.9 * np.linalg.norm(centre)][:1000]
+    named = np.zeros((len(group), len(pivots)), np.float32)
+    np.put_along_axis(named, np.argsort(-(group @ pivots.T), axis=1)[:, :NAMED_PIVOTS], 1, axis=1)
+    linked = np.triu(group @ group.T >= LEAST_COSINE, 1)
+    assert linked.sum() > 100_000
+    assert (linked & (named @ named.T >= SHARED_PIVOTS)).sum() >= 0.99 * linked.sum()
