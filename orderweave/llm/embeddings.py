@@ -15,6 +15,7 @@ finds, never all pairs.  Equal vectors are indexed once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -185,19 +186,19 @@ def vector_groups(table: DataFrame, id_col: str = "vec_id", vector_col: str = "e
 
     n_links counts the other rows linked directly, copies included;
     component_id is the smallest id reachable.  Vectors that are null, zero or
-    hold null or non-finite components link with nothing, and so do vectors of
-    another length than most.
+    hold null or non-finite components link with nothing; others link with
+    vectors of their own length only.
     """
     each = materialize(packed_vectors(table, id_col, vector_col), "vectors")
-    usual = each.filter("vector is not null").groupBy(F.octet_length("vector").alias("n")).count()
-    usual = usual.orderBy(F.desc("count"), "n").first()
-    fits = F.coalesce(F.octet_length("vector") == (usual["n"] if usual else 0), F.lit(False))
-    keyed = each.select("id", "vector", F.when(fits, F.xxhash64("vector")).alias("node"))
+    keyed = each.select("id", "vector", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")).alias("node"))
     unique = keyed.filter("node is not null").groupBy("node").agg(
         F.min("id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
     unique = materialize(unique, "unique")
-    found = materialize(linked_vectors(unique.drop("first"), least_cosine), "found")
+    size = F.octet_length("vector")
+    lengths = sorted(row[0] for row in unique.select(size.alias("n")).distinct().collect())
+    parts = [linked_vectors(unique.drop("first").filter(size == n), least_cosine) for n in lengths]
+    found = materialize(reduce(DataFrame.union, parts or [linked_vectors(unique.drop("first"), least_cosine)]), "found")
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = materialize(

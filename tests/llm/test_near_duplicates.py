@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -130,3 +131,10 @@ def test_members_of_a_dense_group_name_the_same_pivots():
     linked = np.triu(group @ group.T >= LEAST_COSINE, 1)
     assert linked.sum() > 100_000
     assert (linked & (named @ named.T >= SHARED_PIVOTS)).sum() >= 0.99 * linked.sum()
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0]), (3, [3.0, -1.0, 0.0]), (4, [5.0, 1.0]), (5, [5.0, 1.0]), (6, [5.0, 1.01]), (7, None)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    got = {r[0]: (r.n_links, r.component_id) for r in vector_groups(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
