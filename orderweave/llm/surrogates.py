@@ -136,26 +136,17 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     replaced = F.transform(F.concat(_characters(local), F.array_repeat(F.lit("0"), 3 * attempt)), redraw)
     email = F.concat(F.array_join(replaced, ""), F.lit("@"), F.substring(F.sha2(F.concat(F.lit(key), domain), 256), 1, 10), F.lit(".example"))
 
-    title = F.regexp_extract(value, rf"^(?:{_TITLE})\.?\x20", 0)
-    names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
-    first = F.get(names, 0)
-    cyrillic = value.rlike(r"\p{IsCyrillic}$")
-    female = F.regexp_replace(title, r"\W", "").isin(*TITLES["f"])
-    for (_, gender), given in GIVEN_NAMES.items():
-        if gender == "f":
-            female = female | first.isin(*given)
-
     def pick(words: list[str], *more: Column | int) -> Column:
         return F.get(F.array(*map(F.lit, words)), (_number(value, *more, *salt) % len(words)).cast("int"))
 
-    def surname(script: str) -> Column:
-        return F.initcap(F.concat(*(pick(SYLLABLES[script], n) for n in range(3 + attempt))))
+    def name(script: str) -> Column:
+        def given(gender: str) -> Column:
+            return F.concat_ws("-", *(pick(GIVEN_NAMES[script, gender], -1 - n) for n in range(1 + attempt)))
 
-    def person(script: str) -> Column:
-        given = F.when(female, pick(GIVEN_NAMES[script, "f"], -1)).otherwise(pick(GIVEN_NAMES[script, "m"], -1))
-        return F.concat(title, F.when(F.size(names) > 1, F.concat(given, F.lit(" "))).otherwise(""), surname(script))
+        surname = F.initcap(F.concat(*(pick(SYLLABLES[script], n) for n in range(3 + attempt))))
+        return F.when(kind == "given f", given("f")).when(kind == "given m", given("m")).otherwise(surname)
 
-    name = F.when(cyrillic, person("cyrillic")).otherwise(person("latin"))
+    name = F.when(value.rlike(r"\p{IsCyrillic}$"), name("cyrillic")).otherwise(name("latin"))
     return (
         F.when(kind == "email", email).when(kind == "card", _refill(value, card)).when(kind == "ip", ip).when(kind == "phone", phone).otherwise(name)
     )
@@ -168,17 +159,51 @@ def assign_surrogates(values: DataFrame, key: str, most_attempts: int = 40) -> D
     """
     given = materialize(values.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, 0)), "surrogates")
     for attempt in range(1, most_attempts):
-        shared = given.groupBy("surrogate").agg(F.min("value").alias("winner"), F.count("*").alias("n")).filter("n > 1")
+        shared = given.groupBy("surrogate").agg(F.min(F.struct("value", "kind")).alias("winner"), F.count("*").alias("n")).filter("n > 1")
         shared = materialize(shared.select(F.col("surrogate").alias("drawn"), "winner"), "shared")
         if shared.isEmpty():
             return given
         again = given.join(shared, F.col("surrogate") == F.col("drawn"), "left")
-        lost = F.coalesce(F.col("value") != F.col("winner"), F.lit(False))
+        lost = F.coalesce(F.struct("value", "kind") != F.col("winner"), F.lit(False))
         fresh = F.when(lost, surrogate(F.col("kind"), F.col("value"), key, attempt)).otherwise(F.col("surrogate"))
         given = materialize(again.select("value", "kind", fresh.alias("surrogate")), "surrogates")
     raise RuntimeError(f"surrogates still collide after {most_attempts} attempts")
 
 
+def surrogates_of_mentions(mentions: DataFrame, key: str) -> DataFrame:
+    """(value, surrogate) for distinct ``mentions`` (value, kind).
+
+    Addresses count as equal in any case.  Given name and surname have a
+    surrogate each, so a person keeps both with and without a title or the
+    given name.
+    """
+    kind = F.col("kind")
+    title = F.when(kind == "person", F.regexp_extract("value", rf"^(?:{_TITLE})\.?\x20", 0)).otherwise("")
+    names = F.split(F.initcap(F.substring(F.col("value"), F.length(title) + 1, F.length("value"))), " ")
+    known = {g: [n for (_, gender), given in GIVEN_NAMES.items() if gender == g for n in given] for g in "fm"}
+    by_title = F.when(F.regexp_replace(title, r"\W", "").isin(*TITLES["f"]), "given f").otherwise("given m")
+
+    def name_part(name: Column, at: Column) -> Column:
+        given = F.when(name.isin(*known["f"]), "given f").when(name.isin(*known["m"]), "given m").otherwise(by_title)
+        return F.struct(F.when(at < F.size(names) - 1, given).otherwise("surname").alias("kind"), name.alias("value"))
+
+    whole = F.struct(kind, F.when(kind == "email", F.lower("value")).otherwise(F.col("value")).alias("value"))
+    parts = F.when(kind == "person", F.transform(names, name_part)).otherwise(F.array(whole))
+    parted = materialize(
+        mentions.select(F.col("value").alias("mention"), title.alias("title"), F.posexplode(parts).alias("at", "part")).select(
+            "mention", "title", "at", "part.*"
+        ),
+        "mentions",
+    )
+    entities = parted.select("value", "kind").distinct()
+    # a surrogate takes long for its few bytes, so the work is dealt out by number, not by size
+    entities = entities.repartition(1 + entities.count() // 5000, "value")
+    drawn = parted.join(assign_surrogates(entities, key), ["value", "kind"]).groupBy("mention", "title").agg(
+        F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("parts")
+    )
+    return drawn.select(F.col("mention").alias("value"), F.concat("title", F.array_join("parts.surrogate", " ")).alias("surrogate"))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and a column ``replaced``: how many places were.
 
@@ -191,10 +216,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "value")
     places = docs.filter(has).select(digest.alias("digest"), found).distinct()
     places = materialize(places, "places")
-    # a surrogate takes long for its few bytes, so the work is dealt out by number of places, not by size
-    tasks = 1 + places.count() // 5000
-    values = places.select("value").distinct().repartition(tasks, "value").withColumn("kind", entity_kind(F.col("value")))
-    given = assign_surrogates(values, key).select("value", "surrogate")
+    values = places.select("value").distinct().withColumn("kind", entity_kind(F.col("value")))
+    given = surrogates_of_mentions(values, key)
     filled = places.join(given, "value").groupBy("digest").agg(
         F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("surrogates")
     )
