@@ -10,7 +10,7 @@ question have equal fillings in the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderweave.llm.common import materialize, read_corpus
@@ -37,7 +37,11 @@ def template_words(text: Column) -> Column:
 
 
 def _windows(table: DataFrame, keep: list[str], lengths: list[int]) -> DataFrame:
-    """(keep, at, length, template, fillings) for every window; only plain words make a window worth matching."""
+    """(keep, at, length, template, fillings, plain) for every window.
+
+    A window that is mostly placeholders says little without what fills them,
+    so it is not ``plain`` and its template covers the fillings too.
+    """
     words = table.select(*keep, template_words(F.col("text")).alias("words"))
     # most texts have no placeholder, and then no window needs a look for one
     words = words.withColumn("marked", F.exists("words", lambda w: w.startswith(MARK)))
@@ -67,7 +71,9 @@ def _windows(table: DataFrame, keep: list[str], lengths: list[int]) -> DataFrame
     out = parts[0]
     for part in parts[1:]:
         out = out.union(part)
-    return out.filter(F.size("fillings") * 2 <= F.col("length"))
+    plain = F.size("fillings") * 2 <= F.col("length")
+    template = F.when(plain, F.col("template")).otherwise(F.xxhash64("template", "fillings"))
+    return out.withColumn("plain", plain).withColumn("template", template)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.25) -> DataFrame:
@@ -75,13 +81,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
 
     An item counts as leaked when one alignment matches at least
     ``least_share`` of its windows with consistent fillings; ``reworded`` tells
-    that some filling differs.  Items shorter than a window are looked for as a
+    that some filling differs.  Items made mostly of numbers or names are found
+    only with equal fillings.  Items shorter than a window are looked for as a
     whole.  Names can only be told by their capitals, so items are looked for
     in lower case too: that finds them in texts that are all in one case.  Null
     texts and texts without words hold nothing.
     """
     items = benchmark.filter("item_id is not null").select("item_id", "text")
-    items = items.union(items.select("item_id", F.lower("text"))).distinct()
+    items = items.withColumn("lowered", F.lit(False)).union(items.select("item_id", F.lower("text"), F.lit(True))).distinct()
     size = F.least(F.size(template_words(F.col("text"))), F.lit(window))
     lengths = sorted(row[0] for row in items.select(size.alias("n")).distinct().collect() if row[0])
     if not lengths:
@@ -89,8 +96,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
         return docs.sparkSession.createDataFrame(
             [], f"doc_id {kind}, item_id bigint, windows bigint, share double, reworded boolean"
         )
-    questions = _windows(items.withColumn("words_used", size), ["item_id", "words_used"], lengths)
-    questions = materialize(questions.filter("length = words_used").distinct(), "questions")
+    questions = _windows(items.withColumn("words_used", size), ["item_id", "lowered", "words_used"], lengths)
+    questions = questions.filter("length = words_used")
+    # other windows count only where an item has no plain one: they would lower the share of reworded items
+    some_plain = F.max("plain").over(Window.partitionBy("item_id", "lowered"))
+    questions = questions.withColumn("some_plain", some_plain).filter("plain or not some_plain").drop("lowered", "some_plain")
+    questions = materialize(questions.distinct(), "questions")
     totals = questions.groupBy("item_id").agg(F.countDistinct("at").alias("of"))
     right = questions.select(
         "item_id", F.col("at").alias("item_at"), F.col("length").alias("item_length"), "template",
@@ -98,7 +109,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     )
     if questions.count() <= BROADCAST_WINDOWS:
         right = F.broadcast(right)
-    texts = _windows(docs.select("doc_id", "text"), ["doc_id"], lengths)
+    texts = _windows(docs.select("doc_id", "text"), ["doc_id"], lengths).drop("plain")
     hits = texts.join(right, "template").filter(
         (F.col("length") == F.col("item_length")) & (F.size("fillings") == F.size("item_fillings"))
     )

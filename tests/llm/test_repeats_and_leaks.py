@@ -92,6 +92,13 @@ def test_questions_with_other_fillings(spark, text, found):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_questions_made_mostly_of_numbers_are_found_as_they_are(spark):
+    texts = ["So: what is 17 + 25 - 9 * 3? Say it.", "So: what is 18 + 25 - 9 * 3? Say it.", "What is it?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "What is 17 + 25 - 9 * 3?")], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id, r.share, r.reworded) for r in find_leaks(docs, items).collect()] == [(0, 7, 1.0, False)]
+
+
 def test_toxic_documents_are_told_from_clean_ones(spark):
     rnd = random.Random(5)
     plain = ["".join(rnd.choices("abcdefghij", k=5)) for _ in range(200)]
