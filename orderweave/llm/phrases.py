@@ -147,9 +147,9 @@ def _low_bytes(numbers: np.ndarray, size: int) -> bytes:
     return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
 
 
-def _numbers(data: bytes, size: int, n: int) -> np.ndarray:
-    out = np.zeros((n, 8), np.uint8)
-    out[:, :size] = np.frombuffer(data, np.uint8).reshape(n, size)
+def _numbers(rows: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(rows), 8), np.uint8)
+    out[:, : rows.shape[1]] = rows
     return out.view("<u8").ravel()
 
 
@@ -161,16 +161,16 @@ def pack_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, width: in
     and the counters of one byte each; counts from 255 on stand at the end.
     """
     n = len(high)
-    bits = max(1, (n - 1).bit_length())
-    rest = 64 - known - bits
+    bits = max(1, n.bit_length() - 1)
+    gone = np.uint64(known + bits)
     slots = np.bincount((high << np.uint64(known) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     slot_size = 1 if slots.max() < 256 else 8
     large = counts[counts >= 255]
+    rest = np.column_stack([high << gone | low >> (np.uint64(64) - gone), low << gone]).astype(">u8").view(np.uint8)
     head = np.array([n, bits, slot_size, len(large)], "<u8").tobytes()
     body = (
         _low_bytes(slots, slot_size),
-        _low_bytes(high & np.uint64((1 << rest) - 1), -(-rest // 8)),
-        _low_bytes(low >> np.uint64(128 - 2 * width), -(-(2 * width - 64) // 8)),
+        rest[:, : -(-(2 * width - known - bits) // 8)].tobytes(),
         np.minimum(counts, 255).astype(np.uint8).tobytes(),
         large.astype("<u8").tobytes(),
     )
@@ -180,19 +180,23 @@ def pack_filter(high: np.ndarray, low: np.ndarray, counts: np.ndarray, width: in
 def unpack_filter(data: bytes, width: int, known: int, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys and counts of a filter whose keys all begin with ``start``."""
     n, bits, slot_size, large = np.frombuffer(data, "<u8", 4).tolist()
-    rest, at = 64 - known - bits, 32
+    gone, at = np.uint64(known + bits), 32
 
     def take(size: int, count: int) -> np.ndarray:
         nonlocal at
         at += size * count
-        return _numbers(data[at - size * count : at], size, count)
+        return np.frombuffer(data, np.uint8, size * count, at - size * count).reshape(count, size)
 
-    slots = take(slot_size, 1 << bits)
+    slots = _numbers(take(slot_size, 1 << bits))
     quotients = np.repeat(np.arange(1 << bits, dtype=np.uint64), slots.astype(np.int64))
-    high = np.uint64(start << (64 - known)) | quotients << np.uint64(rest) | take(-(-rest // 8), n)
-    low = take(-(-(2 * width - 64) // 8), n) << np.uint64(128 - 2 * width)
-    counts = take(1, n).astype(np.int64)
-    counts[counts == 255] = take(8, large).astype(np.int64)
+    rest = np.zeros((n, 16), np.uint8)
+    size = -(-(2 * width - known - bits) // 8)
+    rest[:, :size] = take(size, n)
+    first, second = rest.view(">u8").astype(np.uint64).T
+    high = np.uint64(start << (64 - known)) | quotients << (np.uint64(64) - gone) | first >> gone
+    low = first << (np.uint64(64) - gone) | second >> gone
+    counts = _numbers(take(1, n)).astype(np.int64)
+    counts[counts == 255] = _numbers(take(8, large)).astype(np.int64)
     return high, low, counts
 
 
