@@ -63,12 +63,13 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes[codes == places[END]] = -1
         counts = np.bincount(codes[codes >= 0], minlength=len(places))
         words = [word for word in places if word != END]  # END is always first
-        columns = [[f"{task}-{number}"], [lang], [codes.tobytes()], [words], [counts[1:].tolist()]]
+        # all first bytes, then all second bytes: most words have small numbers, so this takes half the room
+        planes = pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+        columns = [[f"{task}-{number}"], [lang], [len(codes)], [planes], [words], [counts[1:].tolist()]]
         number += 1
-        kinds = (pa.string(), pa.string(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["block", "lang", "codes", "words", "counts"]
-        )
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64()))
+        names = ["block", "lang", "length", "codes", "words", "counts"]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -90,13 +91,13 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
-    """The texts as blocks (block, lang, codes, words, counts) of about ``BLOCK_WORDS`` words of one language.
+    """The texts as blocks (block, lang, length, codes, words, counts) of about ``BLOCK_WORDS`` words of one language.
 
     A to Z become lower case; spaces and tabs part words, the marks .,;:!? and
     line breaks part pieces.  A null language is ``und``, a null text is left out.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    kinds = "block string, lang string, codes binary, words array<binary>, counts array<bigint>"
+    kinds = "block string, lang string, length bigint, codes binary, words array<binary>, counts array<bigint>"
     return docs.select(lang, "text").mapInArrow(_encode, kinds)
 
 
@@ -214,13 +215,14 @@ def _phrases(ids: np.ndarray, start: int, end: int, bits: int) -> tuple[np.ndarr
 
 
 def _write_filters(bits: int, width: int, known: int) -> Callable:
-    """For each block (lang, codes, places, ids): one filter for each range of quotients."""
+    """For each block (lang, length, codes, places, ids): one filter for each range of quotients."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                lang, codes, places, ids = (batch.column(i)[row] for i in range(4))
-                codes = np.frombuffer(codes.as_buffer(), np.int32)
+                lang, length, codes, places, ids = (batch.column(i)[row] for i in range(5))
+                planes = pa.decompress(codes.as_buffer(), 4 * length.as_py(), codec="zstd")
+                codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
                 numbers = np.zeros(max(codes.max(initial=0), 0) + 2, np.uint64)  # the last one is for -1
                 numbers[places.values.to_numpy() + 1] = ids.values.to_numpy()
                 words = np.concatenate([numbers[codes], np.zeros(LONGEST, np.uint64)])
@@ -291,7 +293,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     numbers = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(
         F.collect_list(F.struct("place", "id")).alias("known")  # at most the distinct words of one block
     )
-    coded = blocks.select("block", "lang", "codes").join(numbers, "block").select("lang", "codes", "known.place", "known.id")
+    coded = blocks.select("block", "lang", "length", "codes").join(numbers, "block").select("lang", "length", "codes", "known.place", "known.id")
     filters = coded.mapInArrow(_write_filters(bits, width, known), "lang string, range bigint, filter binary")
     merged = filters.groupBy("lang", "range").applyInArrow(
         _merge_filters(bits, width, known, least), "lang string, phrase array<bigint>, a bigint"
