@@ -232,16 +232,20 @@ def history_of_dispatch(read: DataFrame, results: DataFrame, run_id: str) -> Dat
     ``read`` holds the run's screened rows with ``chunk_no`` and ``outcome``;
     ``results`` one dispatch result per tenant.  Per chunk: SENDER (rows
     read), VALIDATOR (accepted and skipped), MAPPER and RECEIVER_JDBC
-    (shipments made).  A tenant whose counter is malformed fails at MAPPER of
-    its first chunk.  Chunks are counted per (tenant, chunk), so no tenant's
-    rows are gathered in one place.
+    (shipments made).  A tenant whose counter is malformed fails at MAPPER, one
+    whose chunk the shipment table refused at RECEIVER_JDBC, in the chunk that
+    ``failed_chunk`` of ``results`` names (without that column, the first).
+    Chunks are counted per (tenant, chunk), so no tenant's rows are gathered in
+    one place.
     """
     per_chunk = read.groupBy("tenant_key", "chunk_no").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("outcome") == ACCEPTED, 1)).alias("accepted"),
     )
-    failed = F.col("error_code").isNotNull()
-    chunk = per_chunk.join(results.select("tenant_key", "error_code"), "tenant_key", "left")
+    last = F.col("failed_chunk") if "failed_chunk" in results.columns else F.lit(1)
+    run_end = F.when(F.col("error_code").isNotNull(), last).alias("_last")
+    chunk = per_chunk.join(results.select("tenant_key", "error_code", run_end), "tenant_key", "left")
+    failed = F.coalesce(F.col("chunk_no") >= F.col("_last"), F.lit(False))
     skipped = F.col("rows") - F.col("accepted")
     none_l = F.lit(None).cast("bigint")
 
@@ -256,21 +260,25 @@ def history_of_dispatch(read: DataFrame, results: DataFrame, run_id: str) -> Dat
         )
 
     chunk_label = F.concat(F.lit("CHUNK="), F.col("chunk_no").cast("string"))
-    mapper_fails = failed & (F.col("chunk_no") == 1)
+    ends_here = F.coalesce(F.col("chunk_no") == F.col("_last"), F.lit(False))
+    mapper_fails = ends_here & F.col("error_code").startswith("EAI-4")
+    write_fails = ends_here & ~F.col("error_code").startswith("EAI-4")
     steps = F.array_compact(
         F.array(
             step(1, "SENDER", F.lit("OK"), F.col("rows"), none_l,
                  F.concat(chunk_label, F.lit(" ROWS="), F.col("rows").cast("string"))),
             step(2, "VALIDATOR", F.when(skipped > 0, F.lit("PARTIAL")).otherwise(F.lit("OK")), F.col("accepted"),
                  skipped, chunk_label),
-            F.when(~failed | mapper_fails, step(
-                3, "MAPPER", F.when(mapper_fails, F.lit(FAIL)).otherwise(F.lit("OK")),
-                F.when(failed, F.lit(0)).otherwise(F.col("accepted")), none_l,
-                F.when(mapper_fails, F.col("error_code")).otherwise(chunk_label))),
-            F.when(~failed, step(4, "RECEIVER_JDBC", F.lit("OK"), F.col("accepted"), none_l, chunk_label)),
+            step(3, "MAPPER", F.when(mapper_fails, F.lit(FAIL)).otherwise(F.lit("OK")),
+                 F.when(mapper_fails, F.lit(0)).otherwise(F.col("accepted")), none_l,
+                 F.when(mapper_fails, F.col("error_code")).otherwise(chunk_label)),
+            F.when(~mapper_fails, step(
+                4, "RECEIVER_JDBC", F.when(write_fails, F.lit(FAIL)).otherwise(F.lit("OK")),
+                F.when(write_fails, F.lit(0)).otherwise(F.col("accepted")), none_l,
+                F.when(write_fails, F.col("error_code")).otherwise(chunk_label))),
         )
     )
-    middle = chunk.where(~failed | mapper_fails).select("tenant_key", F.explode(steps).alias("s"))
+    middle = chunk.where(~failed | ends_here).select("tenant_key", F.explode(steps).alias("s"))
     last_step = chunk.groupBy("tenant_key").agg(F.max("chunk_no").alias("_chunks"))
     ends = results.join(last_step, "tenant_key", "left").select(
         "tenant_key",

@@ -10,6 +10,7 @@ tenants are dispatched by one set of Spark jobs; there is no per-chunk loop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -103,6 +104,91 @@ class Dispatch:
         )
 
 
+class InterruptedDispatch(Dispatch):
+    """A run that commits its chunks in order, each whole, until the shipment table refuses one.
+
+    ``refused`` takes the numbered shipments and returns those the table does
+    not accept, with an ``error_code``.  A tenant's run ends at its first chunk
+    that holds one of them, or at its first chunk that needs an id when the
+    tenant's counter is unusable.  What was committed before stays; the orders
+    of the failed chunk and after it stay pending for the next run.
+    """
+
+    def __init__(self, order_tb: DataFrame, shipment_tb: DataFrame, refused: Callable[[DataFrame], DataFrame], **kw):
+        super().__init__(order_tb, shipment_tb, **kw)
+        self.refused = refused
+
+    @cached_property
+    def planned(self) -> DataFrame:
+        """The shipments the run would make if every chunk were accepted."""
+        return shipments.number_shipments(self.read, self.counters)
+
+    @cached_property
+    def run_ends(self) -> DataFrame:
+        """tenant_key, failed_chunk and error_code of the tenants whose run ended early.
+
+        The smallest failing chunk follows from one aggregate, so no chunk
+        waits for another.
+        """
+        blocked = self.counters.where(F.col("error_code").isNotNull()).select("tenant_key", "error_code")
+        accepted = self.read.where(F.col("outcome") == shipments.ACCEPTED)
+        without_id = accepted.join(blocked, "tenant_key").select("tenant_key", "chunk_no", "error_code")
+        refused = self.refused(self.planned).select("tenant_key", "chunk_no", "error_code")
+        first = F.min(F.struct("chunk_no", "error_code")).alias("first")
+        ends = without_id.unionByName(refused).groupBy("tenant_key").agg(first)
+        return ends.select("tenant_key", F.col("first.chunk_no").alias("failed_chunk"), "first.error_code")
+
+    def _upto_end(self, rows: DataFrame, failed_chunk_too: bool) -> DataFrame:
+        last = F.col("failed_chunk")
+        inside = F.col("chunk_no") <= last if failed_chunk_too else F.col("chunk_no") < last
+        ends = self.run_ends.select("tenant_key", "failed_chunk")
+        return rows.join(ends, "tenant_key", "left").where(last.isNull() | inside).select(*rows.columns)
+
+    @cached_property
+    def shipments(self) -> DataFrame:
+        """The shipments of the committed chunks."""
+        return self._upto_end(self.planned, failed_chunk_too=False)
+
+    @cached_property
+    def rows_read(self) -> DataFrame:
+        """The rows of the committed chunks and of the failed one."""
+        return self._upto_end(self.read, failed_chunk_too=True)
+
+    def results(self, tenants: DataFrame) -> DataFrame:
+        """One outcome per tenant: FAIL if nothing was committed before the failure, PARTIAL if something was.
+
+        Unlike a failed intake, skipped rows stay counted, those of the failed
+        chunk included.  ``unsent`` counts the pending rows that did not ship.
+        """
+        read = self.rows_read
+        skips = read.where(F.col("outcome") != shipments.ACCEPTED).select("tenant_key", F.col("outcome").alias("reason"))
+        committed = F.col("failed_chunk").isNull() | (F.col("chunk_no") < F.col("failed_chunk"))
+        per_tenant = read.join(self.run_ends, "tenant_key", "left").groupBy("tenant_key").agg(
+            F.count(F.when(committed & (F.col("outcome") == shipments.ACCEPTED), 1)).alias("processed"),
+            F.max("chunk_no").alias("chunks"),
+        )
+        pending = self.pending.groupBy("tenant_key").agg(F.count(F.lit(1)).alias("pending"))
+        joined = tenants.select("tenant_key")
+        for part in (results.skip_detail(skips, "tenant_key"), per_tenant, pending, self.run_ends):
+            joined = joined.join(part, "tenant_key", "left")
+        processed, skipped, waiting = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("processed", "skipped", "pending"))
+        failed = F.col("error_code").isNotNull()
+        return joined.select(
+            "tenant_key",
+            F.when(failed & (processed == 0), results.FAIL)
+            .when(failed | (skipped > 0), results.PARTIAL)
+            .otherwise(results.SUCCESS)
+            .alias("result"),
+            processed.alias("processed"),
+            skipped.alias("skipped"),
+            F.coalesce("skip_detail", results.empty_detail()).alias("skip_detail"),
+            F.coalesce("chunks", F.lit(0)).cast("int").alias("chunks"),
+            "error_code",
+            "failed_chunk",
+            (waiting - processed).alias("unsent"),
+        )
+
+
 # -- jobs over a folder of tables ------------------------------------------------------
 
 
@@ -325,6 +411,7 @@ def deliver_dispatch(
     write_time,
     size: int = shipments.CHUNK_SIZE,
     max_chunks: int | None = shipments.MAX_CHUNKS,
+    refused: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Run dispatch once and write it under ``out_dir`` as run ``run_id``; return the written tables.
 
@@ -335,12 +422,22 @@ def deliver_dispatch(
     order keys marked Y), ``results`` (one row per tenant) and ``history``
     (partitioned by day, then run).  The order table itself is not rewritten
     here: its status follows from the shipments (see ``write_order_version``).
+
+    ``refused`` names shipments the target does not take (see
+    ``InterruptedDispatch``); only the chunks before them are written, and
+    ``results`` also tells the failed chunk and what is left unsent.
     """
     earlier = runs_before(spark, f"{out_dir}/shipments", run_id, _stored_shipments())
     shipped = shipment_tb.select("shipment_id", "tenant_key", "order_id")
     if earlier is not None:
         shipped = shipped.unionByName(earlier.select("shipment_id", "tenant_key", "order_id"))
-    run = Dispatch(order_tb, shipped, size, max_chunks)
+    if refused is None:
+        run = Dispatch(order_tb, shipped, size, max_chunks)
+    else:
+        run = InterruptedDispatch(order_tb, shipped, refused, size=size, max_chunks=max_chunks)
+        # decided once: the shipments, the results and the history must agree on where a run ended
+        path = f"{out_dir}/run_ends"
+        run.run_ends = one_run(spark, path, run_id, write_run(run.run_ends, path, run_id))
     made = run.shipments.withColumn("create_date", F.lit(write_time).cast("timestamp_ntz"))
     path = f"{out_dir}/shipments"
     stored = one_run(spark, path, run_id, write_run(made.select(*SHIPMENT_COLUMNS), path, run_id))
@@ -348,7 +445,7 @@ def deliver_dispatch(
     results = run.results(tenants)
     res_path = f"{out_dir}/results"
     stored_results = one_run(spark, res_path, run_id, write_run(results, res_path, run_id))
-    hist = history_of_dispatch(run.read, stored_results, run_id).withColumn(
+    hist = history_of_dispatch(run.read if refused is None else run.rows_read, stored_results, run_id).withColumn(
         "day", F.to_date(F.lit(write_time).cast("timestamp_ntz"))
     )
     write_run(hist, f"{out_dir}/history", run_id, partition_by=("day",))
