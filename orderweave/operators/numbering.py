@@ -54,37 +54,50 @@ def next_serial(tenants: DataFrame, table: DataFrame, id_column: str, id_kind: s
     )
 
 
-def assign_ids(
-    rows: DataFrame,
-    starts: DataFrame,
-    unit_order: list,
-    row_order: list,
-    id_column: str,
-    unit: str = "msg_id",
-    group_col: str = "tenant_key",
+def id_blocks(
+    rows: DataFrame, starts: DataFrame, unit_order: list, unit: str = "msg_id", group_col: str = "tenant_key"
 ) -> DataFrame:
-    """Number ``rows`` consecutively per tenant from the tenant's ``next_index``, one block per unit.
-
-    A unit (a message) takes one consecutive block of ids; blocks follow
-    ``unit_order`` (constant within a unit, such as the message's start time
-    and id) and rows inside a block follow ``row_order``.  Only the unit
-    table (one row per unit with its row count) is ordered across the
-    tenant, by ``running_total``; rows keep their partitioning by unit and
-    are numbered inside their unit, so the order rows themselves are never
-    reshuffled for numbering.  ``starts`` holds ``tenant_key`` and
-    ``next_index``; rows of tenants with no start (a malformed counter) are
+    """The block of ids each unit takes: unit, tenant, ``first_index`` and ``rows``.
+
+    A unit (a message) takes one consecutive block; blocks follow ``unit_order``
+    (constant within a unit, such as the message's start time and id) from the
+    tenant's ``next_index`` in ``starts`` on.  Only this table, one row per unit,
+    is ordered across a tenant, by ``running_total``.  Units of tenants with no
+    start (a malformed counter) get no block.
+    """
+    sizes = rows.groupBy(unit, group_col, *unit_order).agg(F.count(F.lit(1)).alias("rows"))
+    usable = starts.where(F.col("next_index").isNotNull()).select(group_col, "next_index")
+    placed = running_total(sizes, [group_col], [*unit_order, unit], "rows", name="_before").join(usable, group_col)
+    return placed.select(unit, group_col, (F.col("next_index") + F.col("_before")).alias("first_index"), "rows")
+
+
+def assign_ids(rows: DataFrame, blocks: DataFrame, row_order: list, id_column: str, unit: str = "msg_id") -> DataFrame:
+    """Number ``rows`` inside the blocks of ``id_blocks``, in ``row_order``.
+
+    Rows keep their partitioning by unit and are numbered inside their unit, so
+    they are never reshuffled for numbering.  Rows of units without a block are
     dropped, and rows past the id space get a null id.
     """
-    sizes = rows.groupBy(unit, group_col, *unit_order).agg(F.count(F.lit(1)).alias("_n"))
-    blocks = running_total(sizes, [group_col], [*unit_order, unit], "_n", name="_before").join(
-        starts.where(F.col("next_index").isNotNull()).select(group_col, "next_index"), group_col, "inner"
-    ).select(unit, (F.col("next_index") + F.col("_before")).alias("_first"))
     in_unit = Window.partitionBy(unit).orderBy(*row_order)
     positioned = rows.withColumn("_pos", F.row_number().over(in_unit) - 1)
-    numbered = positioned.join(blocks, unit, "inner")
+    numbered = positioned.join(blocks.select(unit, F.col("first_index").alias("_first")), unit, "inner")
     return numbered.withColumn(id_column, encode_serial(F.col("_first") + F.col("_pos"))).drop("_pos", "_first")
 
 
+def repeated_ids(blocks: DataFrame, table: DataFrame, id_column: str, unit: str = "msg_id") -> DataFrame:
+    """``conflicts`` per unit: how many ids of its block ``table`` already holds for its tenant.
+
+    Stored ids below a tenant's smallest new one are left out first; where the
+    counters follow the table nothing is left to compare.
+    """
+    lowest = blocks.groupBy("tenant_key").agg(F.min("first_index").alias("_lowest"))
+    stored = table.select("tenant_key", decode_serial(id_column).alias("_index")).join(lowest, "tenant_key")
+    stored = stored.where(F.col("_index") >= F.col("_lowest")).select("tenant_key", "_index").distinct()
+    last = F.col("first_index") + F.col("rows") - 1
+    taken = blocks.select(unit, "tenant_key", F.explode(F.sequence("first_index", last)).alias("_index"))
+    return taken.join(stored, ["tenant_key", "_index"]).groupBy(unit).agg(F.count(F.lit(1)).alias("conflicts"))
+
+
 def audit_serial_ids(order_tb: DataFrame, shipment_tb: DataFrame) -> DataFrame:
     """Every stored order and shipment id with its index, or flagged malformed."""
     ids = order_tb.select(F.lit("order").alias("id_kind"), "tenant_key", F.col("order_id").alias("id")).unionByName(

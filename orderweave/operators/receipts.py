@@ -183,6 +183,40 @@ def parse_receipt_files(files: DataFrame, tenants: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", *RECEIPT_FIELDS, problem.alias("problem"))
 
 
+def file_time(path: Column) -> Column:
+    """The second in a receipt file's name, or null; it does not depend on the session's time zone."""
+    stamp = F.regexp_extract(path, r"([0-9]{14})\.txt\z", 1)
+    return F.regexp_replace(stamp, r"(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+
+
+def lost_orders(files: DataFrame, stored: DataFrame, shipment_tb: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Order rows that receipt lines hold and the stored order table lacks, one per (order_id, tenant_key).
+
+    Lines that broke off or have another number of fields are not used.  The
+    rows have the columns of the order table: empty fields are null, status is
+    ``Y`` for orders with a shipment, create_time is the earliest second in the
+    names of the files that hold the order.  ``contradicted`` is true where
+    lines of one key differ in any field; such a row must not be restored.
+
+    Smallest and greatest line of a key are compared, so a key with very many
+    lines is never collected.
+    """
+    lines = parse_receipt_files(files, tenants).where(F.col("problem").isNull() | (F.col("problem") == "CRLF"))
+    keyed = lines.where((F.col("order_id") != "") & (F.col("tenant_key") != ""))
+    line = F.struct(*RECEIPT_FIELDS)
+    per_key = keyed.groupBy("order_id", "tenant_key").agg(
+        F.min(line).alias("line"), F.max(line).alias("other"), F.min(file_time(F.col("path"))).alias("create_time")
+    )
+    lost = per_key.join(stored.select("order_id", "tenant_key"), ["order_id", "tenant_key"], "left_anti")
+    shipped = shipment_tb.select("order_id", "tenant_key", F.lit("Y").alias("status")).distinct()
+    values = [F.nullif(F.col(f"line.{f}"), F.lit("")).alias(f) for f in
+              ("user_id", "item_id", "name", "address", "item_name", "price")]
+    return lost.join(shipped, ["order_id", "tenant_key"], "left").select(
+        "order_id", "tenant_key", *values, F.coalesce("status", F.lit("N")).alias("status"), "create_time",
+        (F.col("line") != F.col("other")).alias("contradicted"),
+    )
+
+
 def reconcile_receipts(files: DataFrame, order_tb: DataFrame, tenants: DataFrame) -> DataFrame:
     """Lines with no order, orders of a file with no line, and differing values.
 

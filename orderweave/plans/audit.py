@@ -73,6 +73,8 @@ FAILING_STEP = {
     "EAI-3004": "MAPPER",
     "EAI-4002": "MAPPER",
     "EAI-4005": "MAPPER",
+    "EAI-2002": "RECEIVER_JDBC",
+    "EAI-3005": "RECEIVER_FTP",
 }
 
 

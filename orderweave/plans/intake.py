@@ -11,6 +11,9 @@ Stages, in the order that decides a message's error code:
 6. an owner name unfit for file names (EAI-4005);
 7. a malformed greatest stored order id (EAI-4002).
 
+A message whose new ids the order table already holds is refused when it is
+written (EAI-2002, see ``orderweave.plans.delivery``).
+
 Messages that pass get their matched rows numbered per tenant in
 (occurred_at, msg_id, header position, item position) order, continuing from
 the greatest stored order id.  Records are parsed once and written to the checkpoint folder, since
@@ -53,15 +56,25 @@ class Intake:
 
     ``messages`` has msg_id, tenant_key, occurred_at and payload; ``order_tb``
     is the order table numbering continues from; ``tenants`` gives owner
-    names and receipt charsets.
+    names and receipt charsets.  ``counters`` (tenant_key, next_index) replaces
+    the order table as the place where ids continue, for services that count
+    elsewhere; a tenant it lacks starts at 0.
     """
 
-    def __init__(self, spark: SparkSession, messages: DataFrame, order_tb: DataFrame, tenants: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        messages: DataFrame,
+        order_tb: DataFrame,
+        tenants: DataFrame,
+        counters: DataFrame | None = None,
+    ):
         configure(spark)
         spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         self.spark = spark
         self.messages = messages
         self.order_tb = order_tb
+        self.counters = counters
         self.tenants, self.tenants_small = broadcast_if_small(tenants)
         self.partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -162,6 +175,10 @@ class Intake:
     @cached_property
     def order_counters(self) -> DataFrame:
         counters = numbering.counters_for(self.tenants, self.order_tb, "order_id")
+        if self.counters is not None:
+            kept = self.counters.select("tenant_key", F.col("next_index").alias("_kept"))
+            usable = F.when(F.col("error_code").isNull(), F.coalesce("_kept", F.lit(0).cast("bigint")))
+            counters = counters.join(kept, "tenant_key", "left").withColumn("next_index", usable).drop("_kept")
         # one row per tenants row, so it is as small as the checked tenants table
         return F.broadcast(counters) if self.tenants_small else counters
 
@@ -213,12 +230,23 @@ class Intake:
         i = self.items.join(self.passed, "msg_id", "left_semi")
         return validation.order_skips(h, i)
 
+    @cached_property
+    def id_blocks(self) -> DataFrame:
+        """The ids each message that passes takes: msg_id, tenant_key, first_index, rows."""
+        rows = self.matched.join(self.passed, "msg_id", "left_semi")
+        return numbering.id_blocks(rows, self.order_counters.select("tenant_key", "next_index"), ["occurred_at"])
+
+    @cached_property
+    def repeated_keys(self) -> DataFrame:
+        """Messages with ids that the order table already holds: msg_id and the number of ``conflicts``."""
+        self.id_blocks = self._materialize(self.id_blocks, keep_partitioning=False)  # also numbers the rows
+        return self._materialize(numbering.repeated_ids(self.id_blocks, self.order_tb, "order_id"), keep_partitioning=False)
+
     @cached_property
     def order_rows(self) -> DataFrame:
         """Numbered order rows of the messages that pass."""
         rows = self.matched.join(self.passed, "msg_id", "left_semi")
-        starts = self.order_counters.select("tenant_key", "next_index")
-        numbered = numbering.assign_ids(rows, starts, ["occurred_at"], ["header_seq", "item_seq"], "order_id")
+        numbered = numbering.assign_ids(rows, self.id_blocks, ["header_seq", "item_seq"], "order_id")
         return numbered.select(
             "msg_id",
             F.col("item_seq").cast("int").alias("item_seq"),

@@ -6,12 +6,15 @@ retry, a replayed micro-batch, a rerun after a crash) replaces exactly its own
 partition and adds nothing twice.  Readers can see all runs, the runs before a
 given one, or one run alone.  Run ids are fixed-width strings, so text order is
 run order.
+
+A run may be split into parts, such as the days it catches up on.  The parts are
+partitions of their own named ``{run_id}.{part}``; readers of the run see them all.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,9 +26,22 @@ def batch_run_id(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def write_run(df: DataFrame, path: str, run_id: str, partition_by: tuple[str, ...] = ()) -> StructType:
-    """Replace run ``run_id`` of the table at ``path`` with ``df``; return the stored schema."""
-    out = df.withColumn(RUN, F.lit(run_id))
+def of_run(run_id: str) -> Column:
+    """Whether a stored row belongs to run ``run_id`` or to one of its parts."""
+    return (F.col(RUN) == run_id) | F.col(RUN).startswith(f"{run_id}.")
+
+
+def write_run(
+    df: DataFrame, path: str, run_id: str, partition_by: tuple[str, ...] = (), part: str | None = None
+) -> StructType:
+    """Replace run ``run_id`` of the table at ``path`` with ``df``; return the stored schema.
+
+    ``part`` names a text column of ``df`` that splits the run; it is not stored itself.
+    """
+    name = F.lit(run_id) if part is None else F.concat(F.lit(f"{run_id}."), part)
+    out = df.withColumn(RUN, name)
+    if part is not None:
+        out, df = out.drop(part), df.drop(part)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -60,4 +76,4 @@ def runs_before(spark: SparkSession, path: str, run_id: str, schema: StructType)
 
 def one_run(spark: SparkSession, path: str, run_id: str, schema: StructType) -> DataFrame:
     """Rows of run ``run_id`` alone (without ``run_id``)."""
-    return spark.read.schema(schema).parquet(path).where(F.col(RUN) == run_id).drop(RUN)
+    return spark.read.schema(schema).parquet(path).where(of_run(run_id)).drop(RUN)
