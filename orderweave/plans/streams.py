@@ -15,7 +15,7 @@ from orderweave.plans.intake import ORDER_COLUMNS
 from orderweave.session import configure, scratch_path
 from orderweave.sources.streams import table_stream
 from orderweave.sources.tables import Tables
-from orderweave.streaming.orders import appended_rows, start_order_stream
+from orderweave.streaming.orders import appended_rows, start_order_stream, stored_receipts
 from orderweave.streaming.run_log import start_run_log_stream, stream_history
 from orderweave.streaming.shipments import ShipmentStream, start_shipment_stream
 
@@ -33,6 +33,21 @@ def stream_orders(spark: SparkSession, base: str, max_files_per_trigger: int | N
     return appended_rows(spark, out).select(*ORDER_COLUMNS)
 
 
+def stream_receipts(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Intake over the received messages read as a stream; the receipt files that stand in the end."""
+    configure(spark)
+    out = scratch_path(spark, "stream-receipts")
+    t = Tables(spark, base)
+    messages = table_stream(spark, base, "order_messages", max_files_per_trigger)
+    query = start_order_stream(
+        messages, t.order_tb, t.tenants, out, f"{out}/_checkpoint", ONCE, f"{out}/inbound", latest_receipts=True
+    )
+    query.awaitTermination()
+    return stored_receipts(spark, out, f"{out}/inbound").select(
+        "tenant_key", "file_name", "msg_id", "messages", "line_count", "size"
+    )
+
+
 def stream_shipments(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Dispatch over the order table read as a stream, then until nothing ships; the shipments made."""
     out = scratch_path(spark, "stream-shipments")
