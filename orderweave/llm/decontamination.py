@@ -31,8 +31,9 @@ def template_words(text: Column) -> Column:
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), MARK, " ")
     marked = F.regexp_replace(marked, rf"(?i)(\d)\s?({UNITS})\b", f"$1 {MARK}u$2")
     marked = F.regexp_replace(marked, NAME, f"{MARK}p$0")
-    marked = F.regexp_replace(marked, r"\d+(?:[.,]\d+)*", f"{MARK}n$0")
-    words = F.split(F.lower(marked), rf"(?:[^\p{{L}}\p{{N}}{MARK}.,]|[.,](?!\d))+")
+    # groups repeat with ++ and *+: plain repeats of a group recurse, and a long list of numbers overflows the stack
+    marked = F.regexp_replace(marked, r"\d+(?:[.,]\d+)*+", f"{MARK}n$0")
+    words = F.split(F.lower(marked), rf"(?:[^\p{{L}}\p{{N}}{MARK}.,]|[.,](?!\d))++")
     return F.filter(words, lambda w: w != "")
 
 
