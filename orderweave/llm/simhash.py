@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from orderweave.llm.common import components, materialize, read_corpus
 
 BITS = 64
+#: most rows (an id and a hash each) that are sent to every task
+BROADCAST_ROWS = 2_000_000
 
 
 def simhash(text: str | None, shingle: int = 3) -> int:
@@ -207,9 +209,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     with one id and different texts each counts as a document of its own; of
     repeated rows one stays.
 
-    The rows to look at again (id and hash, no text) are written first, so
-    that Spark knows their size when it plans the join: texts are shuffled
-    only where there are too many such rows to broadcast.
+    The rows to look at again (id and hash, no text) are written and counted
+    first.  Up to ``BROADCAST_ROWS`` of them are broadcast; texts are shuffled
+    only where there are more.
     """
     key = "near_duplicate_key"
     keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("doc_id", "text").alias("hash")))
@@ -218,6 +220,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
         F.max(F.col("id") != F.col("component_id")).alias("_dropped"), F.count("*").alias("_copies")
     )
     again = materialize(groups.filter("_dropped or _copies > 1").select("_row", "_dropped"), "dropped")
+    if again.count() <= BROADCAST_ROWS:
+        again = F.broadcast(again)
     alone = keyed.join(again, keyed[key] == again["_row"], "left_anti")
     repeated = keyed.join(again.filter("not _dropped"), keyed[key] == F.col("_row"), "left_semi")
     return alone.union(repeated.dropDuplicates([key])).select(*docs.columns)
