@@ -10,6 +10,7 @@ tenants are dispatched by one set of Spark jobs; there is no per-chunk loop.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import cached_property
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from orderweave.operators import numbering, results, shipments
 from orderweave.operators.history import history_of_dispatch
+from orderweave.session import scratch_path
+from orderweave.sources.order_days import read_days, set_status, store_by_day
 from orderweave.sources.run_tables import one_run, read_runs, runs_before, stored_schema, write_run
 from orderweave.sources.tables import SCHEMAS, Tables
 
@@ -452,6 +455,71 @@ def deliver_dispatch(
     return {"shipments": stored, "results": stored_results}
 
 
+def misjudged_orders(order_tb: DataFrame, shipment_tb: DataFrame) -> DataFrame:
+    """Orders whose status contradicts the shipment table: tenant_key, order_id, create_time, status and ``action``.
+
+    CLOSE: the order has a shipment but is not marked sent.  REOPEN: it is
+    marked sent but has none, so no dispatch would ever read it.
+    """
+    shipped = shipment_tb.select("order_id", "tenant_key", F.lit(True).alias("_shipped")).distinct()
+    sent = F.coalesce(F.col("status") == "Y", F.lit(False))
+    has_shipment = F.col("_shipped").isNotNull()
+    action = F.when(has_shipment & ~sent, "CLOSE").when(~has_shipment & sent, "REOPEN")
+    orders = order_tb.select("order_id", "tenant_key", "create_time", "status")
+    judged = orders.join(shipped, ["order_id", "tenant_key"], "left").withColumn("action", action)
+    return judged.where("action is not null").drop("_shipped")
+
+
+def repair_dispatch(
+    spark: SparkSession,
+    orders_path: str,
+    shipment_tb: DataFrame,
+    tenants: DataFrame,
+    out_dir: str,
+    run_id: str,
+    write_time,
+) -> DataFrame:
+    """Bring order statuses back into agreement with the shipments, then ship what was never shipped.
+
+    ``orders_path`` is an order table stored by day (``orderweave.sources.order_days``).
+    The reopened orders and all others that wait are dispatched in one run
+    without a cap.  Shipments are written before statuses, so a failure in
+    between leaves no order marked sent without a shipment; only days with a
+    changed order are rewritten.  Returns one row per closed or reopened order:
+    tenant_key, order_id, action, its status after the run, and the shipment the
+    run made for it.
+    """
+    order_tb = read_days(spark, orders_path)
+    shipped = shipped_so_far(spark, shipment_tb, out_dir)
+    path = f"{out_dir}/repairs"
+    wrong = misjudged_orders(order_tb, shipped)
+    wrong = one_run(spark, path, run_id, write_run(wrong, path, run_id))
+    # an order with a shipment is never pending, so every other order marked sent is one to reopen
+    reopened = order_tb.withColumn("status", F.when(F.col("status") == "Y", "N").otherwise(F.col("status")))
+    written = deliver_dispatch(spark, reopened, shipment_tb, tenants, out_dir, run_id, write_time, max_chunks=None)
+
+    made = written["shipments"].select("order_id", "tenant_key", "shipment_id")
+    times = order_tb.select("order_id", "tenant_key", "create_time")
+    sent = made.join(times, ["order_id", "tenant_key"]).select(*times.columns, "shipment_id", F.lit("Y").alias("status"))
+    outcome = wrong.drop("status").join(made, ["order_id", "tenant_key"], "left").withColumn(
+        "status", F.when((F.col("action") == "CLOSE") | F.col("shipment_id").isNotNull(), "Y").otherwise("N")
+    )
+    path = f"{out_dir}/repaired"
+    outcome = one_run(spark, path, run_id, write_run(outcome, path, run_id))
+    changes = outcome.select(*times.columns, "status").unionByName(sent.select(*times.columns, "status")).distinct()
+    set_status(spark, orders_path, changes)
+    return outcome.select("tenant_key", "order_id", "action", "status", "shipment_id")
+
+
+def repaired_dispatch(spark: SparkSession, base: str) -> DataFrame:
+    """Repair a copy of the order table; one row per order whose status was wrong."""
+    t = Tables(spark, base)
+    out = scratch_path(spark, "repaired-dispatch")
+    store_by_day(t.order_tb, f"{out}/orders")
+    when = dt.datetime.fromisoformat(REFERENCE_TIME)
+    return repair_dispatch(spark, f"{out}/orders", t.shipment_tb, t.tenants, f"{out}/runs", "run-1", when)
+
+
 def _stored_shipments() -> StructType:
     fields = [StructField(c, StringType()) for c in SHIPMENT_COLUMNS[:5]]
     return stored_schema(
