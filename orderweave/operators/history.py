@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweave.functions.text import trim_controls
-from orderweave.operators.results import FAIL, IF_SHIPMENT
+from orderweave.operators.ordering import running_total
+from orderweave.operators.results import FAIL, IF_ORDER, IF_SHIPMENT
 from orderweave.operators.shipments import ACCEPTED
 
 SEP = " | "
@@ -317,6 +318,73 @@ def history_of_dispatch(read: DataFrame, results: DataFrame, run_id: str) -> Dat
     )
 
 
+def error_code() -> Column:
+    """The first error code in a line's detail, or null."""
+    return F.nullif(F.regexp_extract(F.coalesce("detail", F.lit("")), r"EAI-[0-9]{4}", 0), F.lit(""))
+
+
+#: codes by which a run shows that a system it needs is down
+OUTAGE_CODES = {"DATABASE": ("EAI-2001",), "FILE_SERVER": ("EAI-3001", "EAI-3002", "EAI-3005")}
+
+
+def service_outages(lines: DataFrame) -> DataFrame:
+    """When the database or the file server was down, from the END lines of finished runs.
+
+    A run fails on a system by one of its ``OUTAGE_CODES`` and shows that it
+    works by having stored rows; dispatch runs write no files and say nothing
+    about the file server.  An outage is an unbroken series of failures in
+    order of (ts, line_id).  Columns: system, first_line_id, started_at,
+    ended_at (the next run that got through, null if none did), failed_runs.
+
+    The working runs before a line are counted in ranges of time, so no task
+    reads the whole log of a system.
+    """
+    stored = F.col("result").isin("SUCCESS", "PARTIAL") & (F.col("ok") > 0)
+    seen = []
+    for system, codes in OUTAGE_CODES.items():
+        down = F.coalesce(error_code().isin(*codes), F.lit(False))
+        works = stored if system == "DATABASE" else stored & (F.col("if_id") == IF_ORDER)
+        state = F.when(down, F.lit(0)).when(works, F.lit(1))
+        seen.append(F.struct(F.lit(system).alias("system"), state.alias("works")))
+    runs = lines.where(F.col("step") == "END").select("ts", "line_id", F.explode(F.array(*seen)).alias("s"))
+    runs = runs.select("ts", "line_id", "s.system", "s.works").where("works is not null")
+    placed = running_total(runs, ["system"], ["ts", "line_id"], "works", "before")
+    outages = placed.where("works = 0").groupBy("system", "before").agg(
+        F.min(F.struct("ts", "line_id")).alias("first"), F.count(F.lit(1)).alias("failed_runs")
+    )
+    ends = placed.where("works = 1").select("system", "before", F.col("ts").alias("ended_at"))
+    return outages.join(ends, ["system", "before"], "left").select(
+        "system", F.col("first.line_id").alias("first_line_id"), F.col("first.ts").alias("started_at"), "ended_at", "failed_runs"
+    )
+
+
+def recovery_actions(messages: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each received request needs, by what the service logged for it: msg_id, tenant_key, action.
+
+    NONE: it was stored with its receipt, or refused for a reason that a retry
+    does not change.  RECEIPT: its orders were stored, but not the receipt file.
+    INTAKE: it was never stored, or never seen by the log.
+    """
+    end, code = F.col("step") == "END", error_code()
+    done = (end & ((F.col("result") == "SUCCESS") | ((F.col("result") == "PARTIAL") & code.isNull()))) | (
+        (F.col("step") == "RECEIVER_FTP") & (F.col("result") == "OK")
+    )
+    kept = (end & (F.col("result") == "PARTIAL")) | (
+        (F.col("step") == "RECEIVER_JDBC") & (F.col("result") == "OK") & ~F.col("ok").eqNullSafe(F.lit(0))
+    )
+    last = F.max(F.when(end, F.struct("ts", "line_id", "result", code.alias("error_code"))))
+    logged = history.where("full_tx_id is not null").groupBy(F.col("full_tx_id").alias("msg_id")).agg(
+        F.bool_or(F.coalesce(done, F.lit(False))).alias("done"), F.bool_or(F.coalesce(kept, F.lit(False))).alias("kept"), last.alias("last")
+    )
+    logged = logged.select("msg_id", "done", "kept", "last.result", "last.error_code").join(
+        F.broadcast(catalog.select("error_code", "retryable")), "error_code", "left"  # one row per error code
+    )
+    final = (F.col("result") == "FAIL") & F.col("error_code").isNotNull() & ~F.coalesce("retryable", F.lit(False))
+    action = F.when(F.col("done"), "NONE").when(F.col("kept"), "RECEIPT").when(final, "NONE").otherwise("INTAKE")
+    requests = messages.select("msg_id", "tenant_key").dropDuplicates(["msg_id"])
+    return requests.join(logged, "msg_id", "left").select("msg_id", "tenant_key", action.alias("action"))
+
+
 def compare_with_log(results: DataFrame, history: DataFrame) -> DataFrame:
     """Each intake result beside the END line that the service logged for the same transaction.
 

@@ -53,6 +53,12 @@ def overlapping_dispatches(spark: SparkSession, base: str) -> DataFrame:
     return history.overlapping_runs(load_run_history(spark, base), "IF-SHP-001")
 
 
+def service_outages(spark: SparkSession, base: str) -> DataFrame:
+    """When the database or the file server was down, by all logs of intake and dispatch."""
+    t = Tables(spark, base)
+    return history.service_outages(history.parsed_lines(t.run_log).unionByName(history.parsed_lines(t.intake_log)))
+
+
 def results_vs_log(spark: SparkSession, base: str) -> DataFrame:
     """Each intake result compared with what the service logged for the same request."""
     results = Intake.from_tables(spark, base).results.select("msg_id", "result", "processed", "skipped")
