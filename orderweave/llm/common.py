@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderweave.session import checkpoint_dir, ship_package
 
+MATCH_BLOCK = 128
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder, by any path that Spark can read."""
@@ -40,6 +43,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def matches_with_positions(text: Column, pattern: str, value_group: int = 0) -> Column:
     """Leftmost non-overlapping matches of a regular expression in one text.
 
@@ -50,8 +58,7 @@ def matches_with_positions(text: Column, pattern: str, value_group: int = 0) ->
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     between = F.split(text, pattern, -1)
-    kind = "array<struct<start:int,end:int,match:string,value:string>>"
-    none = F.array().cast(kind)
+    none = F.array().cast("array<struct<start:int,end:int,match:string,value:string>>")
 
     def step(done: Column, item: Column) -> Column:
         start = done["at"] + F.length(item["before"])
@@ -59,12 +66,31 @@ def matches_with_positions(text: Column, pattern: str, value_group: int = 0) ->
         row = F.struct(start.alias("start"), end.alias("end"), item["match"].alias("match"), item["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["rows"], F.array(row)).alias("rows"))
 
+    def placed(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("rows")), step, lambda done: done["rows"])
+
+    def sizes_before(blocks: Column) -> Column:
+        """Where each block starts, and the end of the last."""
+
+        def size(block: Column) -> Column:
+            return F.aggregate(block, F.lit(0), lambda n, item: n + F.length(item["before"]) + F.length(item["match"]))
+
+        return F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + size(block))))
+
+    def in_blocks(items: Column) -> Column:
+        # growing an array copies it, so positions are counted within blocks
+        firsts = F.sequence(F.lit(1), F.size(items), F.lit(MATCH_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(items, first, MATCH_BLOCK))
+
+    def rows(blocks: Column) -> Column:
+        starts = sizes_before(blocks)
+        return using(starts, lambda at: F.flatten(F.transform(blocks, lambda block, i: placed(block, F.get(at, i)))))
+
     items = F.filter(
         F.arrays_zip(between.alias("before"), found.alias("match"), values.alias("value")),
         lambda x: x["match"].isNotNull(),
     )
-    rows = F.aggregate(items, F.struct(F.lit(0).alias("at"), none.alias("rows")), step, lambda done: done["rows"])
-    return F.when(text.rlike(pattern), rows).otherwise(none)
+    return F.when(text.rlike(pattern), using(using(items, in_blocks), rows)).otherwise(none)
 
 
 def _links(df: DataFrame) -> DataFrame:

@@ -13,8 +13,11 @@ holds it, and three tests look at its symbols in that alphabet.
   patterned, such as alphabets and counters.
 
 Short strings give weak evidence and there are many of them, so the limit on
-that chance is set per length class by the Benjamini-Hochberg rule: at most
-``false_share`` of the strings reported in a class should be ordinary ones.
+that chance is set per alphabet and length class by the Benjamini-Hochberg
+rule: at most ``false_share`` of the strings reported in a class should be
+ordinary ones.  How many ordinary strings a class holds is measured on the
+corpus.  Hardly any word fits a small alphabet such as upper-case hex, so a few
+keys there are reported on evidence that would be too weak among many words.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderweave.llm.common import matches_with_positions, materialize, read_corpus
+from orderweave.llm.common import matches_with_positions, materialize, read_corpus, using
 
 #: pattern, group that holds the secret, and its least length, by kind in the order of the report
 KNOWN = {
@@ -45,6 +48,7 @@ ENCODINGS = (
 )
 PATTERNED = 3.29  # two-sided 0.1 % point of the normal distribution
 STEPS = 8  # histogram steps per power of ten
+ORDINARY_FROM = 10 ** (-2 / STEPS)  # random strings hardly ever have a greater chance
 
 
 def _normal_tail(z: Column) -> Column:
@@ -55,11 +59,6 @@ def _normal_tail(z: Column) -> Column:
     return F.when(z < 0, tail).otherwise(1 - tail)
 
 
-def _with(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, however often the body names it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _symbol_tests(places: Column, size: int, repeats: float) -> Column:
     """The chance for one string, given the places of its symbols in an alphabet of ``size``."""
 
@@ -84,7 +83,7 @@ def _symbol_tests(places: Column, size: int, repeats: float) -> Column:
         high = F.size(F.filter(x, lambda s: s * 2 >= size))
         return F.struct(x.alias("x"), F.size(x).alias("n"), mean.alias("mean"), high.alias("high"))
 
-    return _with(places, lambda x: _with(basics(x), measure))
+    return using(places, lambda x: using(basics(x), measure))
 
 
 def _places(symbols: Column, alphabet: str) -> Column:
@@ -104,21 +103,32 @@ def length_class(length: Column) -> Column:
     return F.floor(F.log2(length.cast("double"))).cast("int")
 
 
-def chance_limits(candidates: DataFrame, false_share: float) -> dict[int, float]:
-    """The greatest chance to report per length class, by the Benjamini-Hochberg rule over all (length, chance) rows.
+def alphabet_number(value: Column) -> Column:
+    """The place in ENCODINGS of the smallest alphabet that holds ``value``."""
+    return F.coalesce(*(F.when(value.rlike(pattern), i) for i, (pattern, _, _) in enumerate(ENCODINGS)))
+
+
+def chance_limits(candidates: DataFrame, false_share: float) -> dict[tuple[int, int], float]:
+    """The greatest chance to report by (alphabet, length class), over all rows (alphabet, length, chance).
 
     Chances are counted in a histogram with a fixed number of steps, so the
-    limits cost one aggregate however many candidates there are.
+    limits cost one aggregate however many candidates there are.  Ordinary
+    strings have every chance equally often; those above ORDINARY_FROM tell how
+    many there are, and the Benjamini-Hochberg rule is set against that number.
     """
     step = F.least(F.floor(-F.log10(F.greatest("chance", F.lit(1e-30))) * STEPS), F.lit(30 * STEPS)).cast("int")
-    counts = candidates.groupBy(length_class(F.col("length")).alias("class"), step.alias("step")).count()
-    whole = Window.partitionBy("class")
-    ranked = counts.withColumn("rank", F.sum("count").over(whole.orderBy(F.desc("step")))).withColumn(
-        "of", F.sum("count").over(whole)
+    classes = ["alphabet", "class"]
+    counts = candidates.groupBy("alphabet", length_class(F.col("length")).alias("class"), step.alias("step")).count()
+    whole = Window.partitionBy(*classes)
+    high = F.sum(F.when(F.col("step") < 2, F.col("count")).otherwise(0)).over(whole)
+    ranked = counts.select(
+        *classes,
+        F.sum("count").over(whole.orderBy(F.desc("step"))).alias("rank"),
+        F.least(F.sum("count").over(whole), (high + 1) / (1 - ORDINARY_FROM)).alias("ordinary"),
+        F.pow(F.lit(10.0), -F.col("step") / STEPS).alias("edge"),
     )
-    edge = F.pow(F.lit(10.0), -F.col("step") / STEPS)
-    kept = ranked.filter(edge <= false_share * F.col("rank") / F.col("of"))
-    return {row[0]: row[1] for row in kept.groupBy("class").agg(F.max(edge)).collect()}
+    kept = ranked.filter(F.col("edge") * F.col("ordinary") <= false_share * F.col("rank"))
+    return {(row[0], row[1]): row[2] for row in kept.groupBy(*classes).agg(F.max("edge")).collect()}
 
 
 def _span(place: Column, rank: int, kind: str) -> Column:
@@ -143,16 +153,22 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     known = [known_form(rank, kind, *KNOWN[kind]) for rank, kind in enumerate(KNOWN)]
     strings = F.transform(
         matches_with_positions(text, CANDIDATE),
-        lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), ordinary_chance(m["value"]).alias("chance")),
+        lambda m: F.struct(
+            m["start"].alias("start"), m["end"].alias("end"), alphabet_number(m["value"]).alias("alphabet"),
+            ordinary_chance(m["value"]).alias("chance"),
+        ),
     )
     each = materialize(docs.select("doc_id", F.concat(*known).alias("known"), strings.alias("strings")), "secrets")
-    candidates = each.select(F.explode("strings").alias("s")).select((F.col("s.end") - F.col("s.start")).alias("length"), "s.chance")
+    candidates = each.select(F.explode("strings").alias("s")).select(
+        "s.alphabet", (F.col("s.end") - F.col("s.start")).alias("length"), "s.chance"
+    )
     limits = chance_limits(candidates, false_share)
 
     def reported(s: Column) -> Column:
         allowed = F.lit(-1.0)
-        for key, value in limits.items():
-            allowed = F.when(length_class(s["end"] - s["start"]) == key, value).otherwise(allowed)
+        for (alphabet, length), value in limits.items():
+            same = (s["alphabet"] == alphabet) & (length_class(s["end"] - s["start"]) == length)
+            allowed = F.when(same, value).otherwise(allowed)
         clash = F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
         return (s["chance"] <= allowed) & ~clash
 
