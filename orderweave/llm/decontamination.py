@@ -21,6 +21,8 @@ UNITS = (
 )
 MARK = "\u0001"
 WINDOW = 8
+NEARBY = 8  # words that may be put into or left out of a copied question
+QUOTED_WORDS = 50  # a quote of so many words counts however long its item is
 BROADCAST_WINDOWS = 1_000_000
 #: a capital within a sentence starts a name; after a comma only where the text is not all in capitals
 NAME = r"\p{Lu}(?:(?<=\p{Ll}\x20\p{Lu})|(?<=[,;]\x20\p{Lu})(?!\p{Lu}))[\p{L}'-]*"
@@ -77,12 +79,15 @@ def _windows(table: DataFrame, keep: list[str], lengths: list[int]) -> DataFrame
     return out.withColumn("plain", plain).withColumn("template", template)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.25) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.25, quoted_words: int = QUOTED_WORDS
+) -> DataFrame:
     """(doc_id, item_id, windows, share, reworded) for each document that holds a benchmark item.
 
-    An item counts as leaked when one alignment matches at least
-    ``least_share`` of its windows with consistent fillings; ``reworded`` tells
-    that some filling differs.  Items made mostly of numbers or names are found
+    An item counts as leaked when at least ``least_share`` of its windows match
+    with consistent fillings, or as many as ``quoted_words`` words in a row have.
+    Words put in or left out move the rest of a copy, so alignments up to NEARBY
+    words apart count together.  ``reworded`` tells that some filling differs.  Items made mostly of numbers or names are found
     only with equal fillings.  Items shorter than a window are looked for as a
     whole.  Names can only be told by their capitals, so items are looked for
     in lower case too: that finds them in texts that are all in one case.  Null
@@ -116,18 +121,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, leas
     )
     fillings = F.arrays_zip(F.col("item_fillings").alias("asked"), F.col("fillings").alias("given"))
     aligned = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_set(fillings))).alias("pairs")
+        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(fillings))).alias("pairs")
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.asked"))
+
+    def consistent(pairs: str) -> Column:
+        return F.size(pairs) == F.size(F.array_distinct(f"{pairs}.asked"))
+
+    near = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(-NEARBY, NEARBY)
+    aligned = aligned.filter(consistent("pairs")).select(
+        "doc_id", "item_id", "places", "pairs",
+        F.array_distinct(F.flatten(F.collect_list("places").over(near))).alias("near_places"),
+        F.array_distinct(F.flatten(F.collect_list("pairs").over(near))).alias("near_pairs"),
+    )
+    together = consistent("near_pairs")
+    pairs = F.when(together, F.col("near_pairs")).otherwise(F.col("pairs"))
     found = (
-        aligned.filter(consistent)
+        aligned.select(
+            "doc_id", "item_id", F.size(F.when(together, F.col("near_places")).otherwise(F.col("places"))).cast("long").alias("windows"),
+            F.exists(pairs, lambda p: p["asked"] != p["given"]).alias("reworded"),
+        )
         .join(totals, "item_id")
         .withColumn("share", F.col("windows") / F.col("of"))
-        .filter(F.col("share") >= least_share)
+        .filter((F.col("share") >= least_share) | (F.col("windows") > quoted_words - window))
     )
-    reworded = F.exists("pairs", lambda p: p["asked"] != p["given"])
     return found.groupBy("doc_id", "item_id").agg(
-        F.max("windows").alias("windows"), F.max("share").alias("share"), F.min(reworded).alias("reworded")
+        F.max("windows").alias("windows"), F.max("share").alias("share"), F.min("reworded").alias("reworded")
     )
 
 

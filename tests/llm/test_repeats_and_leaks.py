@@ -118,3 +118,15 @@ def test_toxic_documents_are_told_from_clean_ones(spark):
     assert right >= 0.98 * len(rows)
     assert drop_toxic(docs, labels).columns == docs.columns
     assert score_toxicity(docs, fit(docs, labels.limit(0))).filter("toxicity >= 0.5").count() == 0
+
+
+def test_long_quotes_and_questions_with_words_put_in(spark):
+    rnd = random.Random(9)
+    word = lambda: "".join(rnd.choices("abcdefghijklmnop", k=7))
+    essay, question = [word() for _ in range(300)], [word() for _ in range(48)]
+    changed = [*question[:16], word(), *question[16:32], word(), *question[32:]]
+    texts = [essay[100:170], essay[100:140], changed, [word() for _ in range(400)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, " ".join(essay)), (8, " ".join(question))], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.windows for r in find_leaks(docs, items).collect()}
+    assert found == {(0, 7): 63, (2, 8): 27}
