@@ -8,7 +8,8 @@ it; each candidate pair is then verified by its exact cosine.
 
 Lists are compared in blocks: a list of any length, such as that of a very
 common vector's neighbourhood, is spread over many tasks of bounded size.  A
-task returns link counts and the edges of a spanning star for each group it
+vector is copied once for each BLOCK vectors of a list that names it.  A task
+returns link counts and the edges of a spanning star for each group it
 finds, never all pairs.  Equal vectors are indexed once.
 """
 
@@ -28,7 +29,8 @@ LEAST_COSINE = 0.95
 NAMED_PIVOTS = 8
 SHARED_PIVOTS = 2
 MOST_PIVOTS = 4096
-BLOCK = 1500
+BLOCK = 6000  # vectors of one list that a task holds on either side
+TILE = 1500  # vectors compared at once
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -158,14 +160,10 @@ def linked_vectors(
     shared = min(shared, named)
     index = materialize(nearest_pivots(vectors, pivots, named), "index")
     lists = index.select("*", F.explode("named").alias("pivot"))
-    sizes = index.select(F.explode("named").alias("pivot")).groupBy("pivot").count().collect()
-    blocks = F.lit(1)
-    for row in sizes:  # one entry for each pivot at most
-        if row["count"] > BLOCK:
-            blocks = F.when(F.col("pivot") == row["pivot"], -(-row["count"] // BLOCK)).otherwise(blocks)
+    blocks = lists.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # at most MOST_PIVOTS rows
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    spread = lists.withColumn("blocks", blocks).withColumn("own", own)
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    spread = lists.join(F.broadcast(blocks), "pivot").withColumn("own", own)
+    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
     spread = spread.select(
         "pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "copies", "vector", "named"
     )
@@ -174,9 +172,12 @@ def linked_vectors(
         pivot, i, j = (k.as_py() for k in key)
         own = table["own"].to_numpy()
         left, right = table.filter(pa.array(own == i)), table.filter(pa.array(own == j))
-        if not len(left) or not len(right):
-            return pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "root")})
-        return _compare(pivot, i == j, left, right, least_cosine, shared, count)
+        parts = [pa.table({c: pa.array([], pa.int64()) for c in ("node", "links", "root")})]
+        for a in range(0, len(left), TILE):
+            for b in range(a if i == j else 0, len(right), TILE):
+                tiles = left.slice(a, TILE), right.slice(b, TILE)
+                parts.append(_compare(pivot, i == j and a == b, *tiles, least_cosine, shared, count))
+        return pa.concat_tables(parts)
 
     return spread.groupBy("pivot", "i", "j").applyInArrow(run, schema)
 

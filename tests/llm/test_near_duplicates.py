@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from orderweave.llm import embeddings
 from orderweave.llm.common import components
 from orderweave.llm.embeddings import LEAST_COSINE, NAMED_PIVOTS, SHARED_PIVOTS, keep_apart, vector_groups
 from orderweave.llm.simhash import close_pairs, drop_near_duplicates, simhash, simhash_components
@@ -138,3 +139,17 @@ def test_vectors_of_every_length_are_linked(spark):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     got = {r[0]: (r.n_links, r.component_id) for r in vector_groups(table).collect()}
     assert got == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7)}
+
+
+@pytest.mark.parametrize("block", [700, 6000])
+def test_a_dense_group_is_compared_in_blocks_and_tiles(spark, monkeypatch, block):
+    monkeypatch.setattr(embeddings, "BLOCK", block)
+    rnd = np.random.default_rng(8)
+    centres = rnd.normal(size=(5, 16))
+    rows = (centres[np.minimum(rnd.integers(0, 8, 4000), 4)] + 0.2 * rnd.normal(size=(4000, 16))).astype(np.float32)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id int, embedding array<float>")
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= LEAST_COSINE).sum(1) - 1
+    got = {r.id: r.n_links for r in vector_groups(table).collect()}
+    assert all(got[i] <= links[i] for i in range(4000))
+    assert sum(got.values()) >= 0.95 * links.sum() > 1_000_000
