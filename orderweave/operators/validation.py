@@ -41,7 +41,7 @@ def _violation(rule: str, field: str, byte_length: Column | None = None) -> Colu
     )
 
 
-def _record_checks(kind: str, fields: tuple[str, ...]) -> Column:
+def record_checks(kind: str, fields: tuple[str, ...]) -> Column:
     """Array of this record's violations in check order (nulls for passed checks)."""
     checks = []
     for f in fields:
@@ -66,8 +66,8 @@ def order_violations(records: DataFrame) -> DataFrame:
         "msg_id",
         "record",
         "seq",
-        F.when(F.col("record") == HEADER, _record_checks(HEADER, HEADER_FIELDS))
-        .otherwise(_record_checks(ITEM, ITEM_FIELDS))
+        F.when(F.col("record") == HEADER, record_checks(HEADER, HEADER_FIELDS))
+        .otherwise(record_checks(ITEM, ITEM_FIELDS))
         .alias("checks"),
     ).where(F.size("checks") > 0)
     exploded = found.select("msg_id", "record", "seq", F.posexplode("checks").alias("pos", "v"))
