@@ -14,7 +14,7 @@ into the one range where the budget ends, never a sort of a whole source.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,10 @@ from orderweave.llm.common import materialize, read_corpus
 
 LEVELS = ("domain", "lang", "source")
 LONG_FORM_WORDS = 1000
+LEAST_SHARE = 1e-9
+
+#: target share of its parent's budget by node, a node being its path of level values from the top
+Shares = Mapping[tuple[str | None, ...], float]
 
 
 def word_count(text: Column) -> Column:
@@ -34,13 +38,36 @@ def text_domain(words: Column) -> Column:
     return F.when(words >= LONG_FORM_WORDS, F.lit("long-form")).otherwise(F.lit("short-form"))
 
 
+def _target_weights(nodes: DataFrame, path: Sequence[str], shares: Shares) -> DataFrame:
+    """Set ``w`` of sibling nodes: the shares given, and what they leave divided among the others in proportion to ``w``."""
+    given = {key: share for key, share in shares.items() if len(key) == len(path)}
+    if not given:
+        return nodes
+    pairs = ((F.array(*(F.lit(k).cast("string") for k in key)), F.lit(float(share))) for key, share in given.items())
+    table = F.create_map(*(part for pair in pairs for part in pair))
+    named = nodes.withColumn("share", F.try_element_at(table, F.array(*(F.col(c).cast("string") for c in path))))
+    siblings = Window.partitionBy(*path[:-1])
+    rest = F.greatest(1 - F.sum("share").over(siblings), F.lit(LEAST_SHARE))
+    others = F.sum(F.when(F.col("share").isNull(), F.col("w"))).over(siblings)
+    own = F.greatest("share", F.lit(LEAST_SHARE))
+    targets = F.when(F.col("share").isNotNull(), own).otherwise(rest * F.col("w") / others)
+    return named.withColumn("w", targets).drop("share")
+
+
 def leaf_budgets(
-    leaves: DataFrame, budget: float | None = None, flatness: float = 0.5, max_epochs: int = 4, levels: Sequence[str] = LEVELS
+    leaves: DataFrame,
+    budget: float | None = None,
+    flatness: float = 0.5,
+    max_epochs: int = 4,
+    levels: Sequence[str] = LEVELS,
+    shares: Shares | None = None,
 ) -> DataFrame:
     """Add ``budget`` to a table with one row per leaf (the level columns and ``tokens``).
 
     A node weighs its tokens to the power ``flatness`` (1: as found, 0: all
-    siblings alike).  ``budget`` defaults to the tokens there are.  Among
+    siblings alike), unless ``shares`` sets its share of the parent's budget, as
+    in ``{("long-form",): 0.7, ("long-form", "en"): 0.5}``.  A share of 0 takes
+    only what the siblings cannot supply.  ``budget`` defaults to the tokens there are.  Among
     siblings with weights w and capacities c the share of a node is
     min(c, w x level); the level that spends the parent's budget is the
     greatest (budget - capacities before) / (weights from here on) over the
@@ -52,8 +79,10 @@ def leaf_budgets(
     nodes = nodes.select("*", *(F.struct(*levels[: i + 1]).alias(k) for i, k in enumerate(keys)))
     for depth in range(len(levels)):
         parent = [keys[depth - 1]] if depth else []
-        own = nodes.groupBy(*parent, keys[depth]).agg(F.sum("tokens").alias("t"), F.max("budget").alias("b"))
+        path = levels[: depth + 1]
+        own = nodes.groupBy(*parent, keys[depth], *path).agg(F.sum("tokens").alias("t"), F.max("budget").alias("b"))
         own = own.withColumn("c", F.col("t") * float(max_epochs)).withColumn("w", F.pow("t", F.lit(flatness)))
+        own = _target_weights(own, path, shares or {})
         order = Window.partitionBy(*parent).orderBy(F.col("c") / F.col("w"), keys[depth])
         before = F.coalesce(F.sum("c").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         onwards = F.sum("w").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
@@ -71,11 +100,13 @@ def mix(
     max_epochs: int = 4,
     seed: int = 11,
     rows_per_range: int = 10_000,
+    shares: Shares | None = None,
 ) -> DataFrame:
     """``docs`` with a column ``epochs``: how many times each document is taken (0: not at all).
 
     ``docs`` needs doc_id, text, lang and source; a null is a value of its own
-    at every level.  A token is a word here.  Documents without words cost
+    at every level.  ``shares`` sets target weights (see ``leaf_budgets``).  A
+    token is a word here.  Documents without words cost
     nothing and are taken as often as their leaf is read whole, at least once.
     Equal rows share a fate.  Other columns pass through.
     """
@@ -86,7 +117,7 @@ def mix(
     leaves = each.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
     leaves = materialize(leaves, "leaves")
     with_words = leaves.filter("tokens > 0")
-    planned = leaf_budgets(with_words, budget, flatness, max_epochs).select(
+    planned = leaf_budgets(with_words, budget, flatness, max_epochs, shares=shares).select(
         *(F.col(c).alias(f"leaf_{c}") for c in LEVELS),
         F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int").alias("whole"),
         (F.col("budget") - F.floor(F.col("budget") / F.col("tokens") + 1e-9) * F.col("tokens")).alias("rest"),
