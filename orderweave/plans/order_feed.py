@@ -19,7 +19,7 @@ from orderweave.sources.tables import Tables
 
 FIELDS = ("user_id", "item_id", "name", "address", "item_name", "price")
 MESSAGE = ["tenant_key", "create_time", "message_no"]
-UNWRITABLE = r"[\^\x00-\x1F￾￿]"  # separators of receipt files, and characters that XML cannot hold
+UNWRITABLE = r"[\^\x00-\x1F\uFFFE\uFFFF]"  # separators of receipt files, and characters that XML cannot hold
 
 
 def _problem() -> Column:

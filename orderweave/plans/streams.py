@@ -15,6 +15,7 @@ from orderweave.plans.intake import ORDER_COLUMNS
 from orderweave.session import configure, scratch_path
 from orderweave.sources.streams import table_stream
 from orderweave.sources.tables import Tables
+from orderweave.streaming.fulfilment import FulfilmentStream
 from orderweave.streaming.orders import appended_rows, start_order_stream, stored_receipts
 from orderweave.streaming.run_log import start_run_log_stream, stream_history
 from orderweave.streaming.shipments import ShipmentStream, start_shipment_stream
@@ -62,6 +63,17 @@ def stream_shipments(spark: SparkSession, base: str, max_files_per_trigger: int
     return stream.shipments(spark).select("shipment_id", "tenant_key", "order_id", "item_id", "address")
 
 
+def stream_fulfilment(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Intake and dispatch over the received messages read as one stream; each new order row with its shipment."""
+    configure(spark)
+    out = scratch_path(spark, "stream-fulfilment")
+    t = Tables(spark, base)
+    stream = FulfilmentStream(t.order_tb, t.shipment_tb, t.tenants, out)
+    messages = table_stream(spark, base, "order_messages", max_files_per_trigger)
+    stream.start(messages, f"{out}/_checkpoint", ONCE).awaitTermination()
+    return stream.fulfilled(spark)
+
+
 def stream_run_log(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The run log parsed as a stream; the history rows written."""
     out = scratch_path(spark, "stream-run-log")
