@@ -27,7 +27,7 @@ GIVEN_NAMES = {
     ("cyrillic", "m"): "Иван Пётр Алексей Сергей Дмитрий Андрей Николай Михаил".split(),
 }
 #: forms of address by gender
-TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"), "m": ("Mr", "Herr", "Monsieur", "Señor", "Господин")}
+TITLES = {"any": ("Dr", "Prof"), "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"), "m": ("Mr", "Herr", "Monsieur", "Señor", "Господин")}
 SYLLABLES = {
     "latin": "ba den for gal hart kin lan mor nel ost per rin sal tor ver win".split(),
     "cyrillic": "бе гор дан жил зор кам лев мир нов пет род сав тих фад чер шум".split(),
@@ -40,7 +40,10 @@ PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "card": r"(?<![\d+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    "phone": (
+        r"(?<![\d+])(?:\+\d{8,15}|0\d(?:[ .]\d\d){4}|"
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4})(?!\d)"
+    ),
     "person": rf"(?<!\p{{L}})(?:(?:{_TITLE})\.?\x20{_NAME}(?:\x20{_NAME})?|(?:{_GIVEN})\x20{_NAME})",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
@@ -155,16 +158,21 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
 def assign_surrogates(values: DataFrame, key: str, most_attempts: int = 40) -> DataFrame:
     """(value, kind, surrogate) for distinct ``values`` (value, kind), no surrogate given twice.
 
-    Where several values drew the same surrogate the smallest value keeps it.
+    Where several values drew the same surrogate the smallest value keeps it.  A
+    value that drew itself draws again.
     """
+    entity, itself = F.struct("value", "kind"), F.col("value") == F.col("surrogate")
     given = materialize(values.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), key, 0)), "surrogates")
     for attempt in range(1, most_attempts):
-        shared = given.groupBy("surrogate").agg(F.min(F.struct("value", "kind")).alias("winner"), F.count("*").alias("n")).filter("n > 1")
+        drawn = given.groupBy("surrogate").agg(
+            F.min(F.when(~itself, entity)).alias("winner"), F.count("*").alias("n"), F.max(itself).alias("itself")
+        )
+        shared = drawn.filter("n > 1 or itself")
         shared = materialize(shared.select(F.col("surrogate").alias("drawn"), "winner"), "shared")
         if shared.isEmpty():
             return given
         again = given.join(shared, F.col("surrogate") == F.col("drawn"), "left")
-        lost = F.coalesce(F.struct("value", "kind") != F.col("winner"), F.lit(False))
+        lost = F.col("drawn").isNotNull() & ~entity.eqNullSafe(F.col("winner"))
         fresh = F.when(lost, surrogate(F.col("kind"), F.col("value"), key, attempt)).otherwise(F.col("surrogate"))
         given = materialize(again.select("value", "kind", fresh.alias("surrogate")), "surrogates")
     raise RuntimeError(f"surrogates still collide after {most_attempts} attempts")
