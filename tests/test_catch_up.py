@@ -6,6 +6,7 @@ import glob
 from orderweave.plans.delivery import daily_outcomes, deliver_intake
 from orderweave.plans.intake import Intake
 from orderweave.plans.receipts import restore_orders
+from orderweave.sources.run_tables import write_run
 from orderweave.sources.tables import SCHEMAS
 from tests.made_up_messages import message
 
@@ -90,3 +91,11 @@ def test_lost_orders_come_back_once_and_contradictions_stay_out(spark, scratch_d
     assert runs[1] == []
     refused = spark.read.parquet(f"{scratch_dir}/quarantine").where("run_id = 'run-1'").collect()
     assert {(r.order_id, r.price, r.error_code) for r in refused} == {("A000000003", "1", "EAI-2002"), ("A000000003", "2", "EAI-2002")}
+
+
+def test_each_day_of_a_run_is_one_file_however_many_tasks_hold_its_rows(spark, scratch_dir):
+    rows = spark.range(400).repartition(8).selectExpr("id", "concat('2026-03-0', 1 + id % 4) as day")
+    write_run(rows, f"{scratch_dir}/parts", "run-1", part="day")
+    write_run(rows, f"{scratch_dir}/days", "run-1", partition_by=("day",))
+    assert len(glob.glob(f"{scratch_dir}/parts/*/*.parquet")) == len(glob.glob(f"{scratch_dir}/days/*/*/*.parquet")) == 4
+    assert spark.read.parquet(f"{scratch_dir}/parts").count() == 400
