@@ -63,3 +63,16 @@ def test_history_names_the_step_that_failed(spark, scratch_dir):
     history = spark.read.parquet(f"{scratch_dir}/history").where("step not in ('START', 'END')")
     failed = {r.detail: r.step for r in history.where("result = 'FAIL'").collect()}
     assert failed == {"EAI-2001": "RECEIVER_JDBC", "EAI-4002": "MAPPER"}
+
+
+def test_pending_orders_are_looked_up_once_for_all_outputs_of_a_run(spark, scratch_dir):
+    orders, stored, tenants = tables(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(address):
+        seen.add(1)
+        return address
+
+    orders = orders.withColumn("address", F.udf(counted)("address"))
+    made = dispatch.deliver_dispatch(spark, orders, stored, tenants, scratch_dir, "run-1", AT)
+    assert made["shipments"].count() == 16 and seen.value <= 2 * orders.count()
