@@ -55,7 +55,7 @@ class ShipmentStream:
     """State and outputs of one shipment stream under ``out_dir``.
 
     Tables, one partition per run: ``pending`` (the rows the run could ship),
-    ``waiting`` (those it left), ``shipments``, ``sent`` (order keys marked Y),
+    ``read`` (those within its cap, screened), ``waiting`` (those it left), ``shipments``, ``sent`` (order keys marked Y),
     ``issued_maxima`` (greatest shipment id per tenant) and ``results`` (one row
     per tenant); and, taken once at the start, ``stored_maxima`` and ``stored_keys``.
     """
@@ -118,6 +118,7 @@ class ShipmentStream:
         # all pending rows are known to have no shipment, so only the ids are needed
         ids = maxima.select("tenant_key", "shipment_id", F.lit(None).cast("string").alias("order_id"))
         dispatch = Dispatch(pending, ids, self.size, self.max_chunks)
+        dispatch.store_read(spark, self.path("read"), run_id)
 
         made = dispatch.shipments.withColumn("create_date", F.lit(dt.datetime.now()).cast("timestamp_ntz"))
         made = made.sortWithinPartitions("order_id")

@@ -3,6 +3,8 @@
 import datetime as dt
 import glob
 
+from pyspark.sql import functions as F
+
 from orderweave.plans.delivery import daily_outcomes, deliver_intake
 from orderweave.plans.intake import Intake
 from orderweave.plans.receipts import restore_orders
@@ -99,3 +101,18 @@ def test_each_day_of_a_run_is_one_file_however_many_tasks_hold_its_rows(spark, s
     write_run(rows, f"{scratch_dir}/days", "run-1", partition_by=("day",))
     assert len(glob.glob(f"{scratch_dir}/parts/*/*.parquet")) == len(glob.glob(f"{scratch_dir}/days/*/*/*.parquet")) == 4
     assert spark.read.parquet(f"{scratch_dir}/parts").count() == 400
+
+
+def test_records_are_matched_once_for_checks_once_for_counts_and_once_for_rows(spark):
+    intake = Intake(spark, *tables(spark))
+    matched, seen = intake.matched, spark.sparkContext.accumulator(0)
+    rows = matched.count()
+
+    def counted(_):
+        seen.add(1)
+        return True
+
+    intake.matched = matched.where(F.udf(counted, "boolean").asNondeterministic()("msg_id"))
+    processed = sum(r.processed for r in intake.results.collect())
+    assert intake.repeated_keys.count() == 0 and processed == intake.order_rows.count() > 0
+    assert seen.value <= 3 * rows
