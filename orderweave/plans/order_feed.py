@@ -19,6 +19,7 @@ from orderweave.sources.tables import Tables
 
 FIELDS = ("user_id", "item_id", "name", "address", "item_name", "price")
 MESSAGE = ["tenant_key", "create_time", "message_no"]
+TASK_ORDERS = 50_000  # orders that one task turns into messages, on average
 UNWRITABLE = r"[\^\x00-\x1F\uFFFE\uFFFF]"  # separators of receipt files, and characters that XML cannot hold
 
 
@@ -60,16 +61,18 @@ def _record(kind: str, fields: tuple[str, ...]) -> Column:
     return _element(kind, *(_element(f, written(f.lower())) for f in fields))
 
 
-def order_messages(usable: DataFrame) -> DataFrame:
+def order_messages(usable: DataFrame, tasks: int) -> DataFrame:
     """One message per tenant, time and number: (tenant_key, create_time, message_no, headers, items, payload).
 
     All windows and the final grouping follow tenant and time, so the orders are
-    shuffled once.  Orders without a time form one message per tenant.
+    shuffled once, into ``tasks`` parts: a part is sorted in memory, so their
+    number has to follow that of the orders.  Orders without a time form one
+    message per tenant.
     """
     user = ["tenant_key", "create_time", "user_id"]
     first = F.min("order_id").over(Window.partitionBy(*user, "name", "address"))
     number = F.dense_rank().over(Window.partitionBy(*user).orderBy("first", "name", "address"))
-    rows = usable.repartition("tenant_key", "create_time").withColumn("first", first).withColumn("message_no", number)
+    rows = usable.repartition(tasks, "tenant_key", "create_time").withColumn("first", first).withColumn("message_no", number)
     opens = F.row_number().over(Window.partitionBy(*user, "name", "address").orderBy("order_id")) == 1
     records = rows.select(
         *MESSAGE, "order_id", _record(ITEM, ITEM_FIELDS).alias("item"), F.when(opens, _record(HEADER, HEADER_FIELDS)).alias("header")
@@ -92,7 +95,7 @@ def write_order_feed(spark: SparkSession, order_tb: DataFrame, tenants: DataFram
     checked = checked_orders(order_tb, tenants)
     left_out = checked.where("problem is not null").select("stored.*", "problem")
     left_out.write.mode("errorifexists").parquet(f"{out_dir}/left_out")
-    made = order_messages(checked.where("problem is null"))
+    made = order_messages(checked.where("problem is null"), order_tb.count() // TASK_ORDERS + 1)
     made.write.mode("errorifexists").parquet(f"{out_dir}/made")
     made = spark.read.schema(made.schema).parquet(f"{out_dir}/made")
     at = F.coalesce("create_time", F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -1,11 +1,13 @@
 """Orders written as messages and read back by intake."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderweave.operators import intake, validation
+from orderweave.plans import order_feed
 from orderweave.plans.order_feed import write_order_feed
 from orderweave.sources.tables import SCHEMAS, Tables
 
@@ -32,6 +34,15 @@ def test_users_with_several_addresses_take_several_messages(spark, scratch_dir):
     assert sorted(map(tuple, left)) == [("A000000005", "SEPARATOR"), ("A000000006", "V-01")]
 
 
+def test_more_orders_are_dealt_to_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(order_feed, "TASK_ORDERS", 20)
+    rows = [(f"A{i:09d}", "ONE", "u", "i", "Kim", "Seoul", "pen", "1", "Y", dt.datetime(2026, 3, 1, i // 20, i % 20)) for i in range(400)]
+    tenants = spark.createDataFrame([("ONE", "Shop", "UTF-8")], SCHEMAS["tenants"])
+    made = write_order_feed(spark, spark.createDataFrame(rows, SCHEMAS["order_tb"]), tenants, scratch_dir)
+    assert made.count() == 400
+    assert len(glob.glob(f"{scratch_dir}/made/*.parquet")) > 15
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_intake_reads_the_stored_orders_back(spark, data_dir, scratch_dir, folder):
     t = Tables(spark, f"{data_dir}/{folder}")
