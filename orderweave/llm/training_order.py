@@ -31,6 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END_OF_TEXT = 50256
 SEQUENCE = 2048
 RECORDS_PER_SHARD = 8192
+#: shards are written in this many portions, so that only one portion of all tokens is being shuffled at a time
+PORTIONS = 3
 
 
 @lru_cache(maxsize=2)
@@ -133,6 +135,11 @@ def in_slots(packed: DataFrame, key: int, per_shard: int) -> DataFrame:
     return ordered.repartitionByRange(F.col("shard")).sortWithinPartitions("slot")
 
 
+def portions(ordered: DataFrame) -> list[DataFrame]:
+    """The records of ``training_order`` in ``PORTIONS`` sets of whole shards."""
+    return [ordered.filter(F.pmod("shard", F.lit(PORTIONS)) == part) for part in range(PORTIONS)]
+
+
 def write_shards(ordered: DataFrame, path: str) -> None:
     """Write the records of ``training_order`` as raw binary files, one in each folder shard=N of ``path``.
 
@@ -141,8 +148,14 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     """
     end = END_OF_TEXT.to_bytes(2, "little")
     body = F.expr("substring(tokens, 1, octet_length(tokens) - 2)").cast("string")
-    rows = ordered.sortWithinPartitions("shard", "slot").select("shard", body.alias("record"))
-    rows.write.partitionBy("shard").option("lineSep", end.decode("latin-1")).option("encoding", "ISO-8859-1").text(path)
+    mode = "errorifexists"
+    for portion in portions(ordered):
+        rows = portion.sortWithinPartitions("shard", "slot").select("shard", body.alias("record"))
+        writer = rows.write.mode(mode).partitionBy("shard").option("lineSep", end.decode("latin-1"))
+        writer.option("encoding", "ISO-8859-1").text(path)
+        mode = "append"
+        del rows, writer
+        ordered.sparkSession._jvm.System.gc()  # shuffle files go when the driver collects the plans that made them
 
 
 def _records(files: DataFrame, first: int, length: int, *keep: str) -> DataFrame:
