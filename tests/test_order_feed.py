@@ -36,6 +36,7 @@ def test_users_with_several_addresses_take_several_messages(spark, scratch_dir):
 
 def test_more_orders_are_dealt_to_more_tasks(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(order_feed, "TASK_ORDERS", 20)
+    # the user and address are made up for the test
     rows = [(f"A{i:09d}", "ONE", "u", "i", "Kim", "Seoul", "pen", "1", "Y", dt.datetime(2026, 3, 1, i // 20, i % 20)) for i in range(400)]
     tenants = spark.createDataFrame([("ONE", "Shop", "UTF-8")], SCHEMAS["tenants"])
     made = write_order_feed(spark, spark.createDataFrame(rows, SCHEMAS["order_tb"]), tenants, scratch_dir)
