Search texts for one kind of personal data after the other

Symptom: op9_surrogates spent nearly all its CPU time finding out which texts hold personal data.
Evidence: three scans of the texts took 8 to 12 s a task; one joint pattern tried every kind at every character, and most texts match none.
Fix: texts are searched kind by kind, for e-mail addresses only if they hold an @, and each pattern for numbers or names first looks at one character.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1668 -> 392 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 14423 -> 2465 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 18.19 GB, longest task 118 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 669 -> 241 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -36,19 +36,32 @@ SYLLABLES = {
 _NAME = r"\p{Lu}[\p{L}'-]+"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(title for titles in TITLES.values() for title in titles)
+#: all but the first begin with a look at one character, which rules out most places of a text at once
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
-    "card": r"(?<![\d+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
+    "card": r"(?=\d)(?<![\d+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
+    "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": (
-        r"(?<![\d+])(?:\+\d{8,15}|0\d(?:[ .]\d\d){4}|"
+        r"(?=[+(\d])(?<![\d+])(?:\+\d{8,15}|0\d(?:[ .]\d\d){4}|"
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4})(?!\d)"
     ),
-    "person": rf"(?<!\p{{L}})(?:(?:{_TITLE})\.?\x20{_NAME}(?:\x20{_NAME})?|(?:{_GIVEN})\x20{_NAME})",
+    "person": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_TITLE})\.?\x20{_NAME}(?:\x20{_NAME})?|(?:{_GIVEN})\x20{_NAME})",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
 
+def has_personal_data(text: Column) -> Column:
+    """Whether ``ANY`` matches somewhere in ``text``; false for null.
+
+    A search for one pattern after the other takes a fraction of the time of
+    one for all, and the slowest, for e-mail addresses, is left out without an @.
+    """
+    has = text.contains("@") & text.rlike(PATTERNS["email"])
+    for name in ("card", "ip", "phone", "person"):
+        has = has | text.rlike(PATTERNS[name])
+    return F.coalesce(has, F.lit(False))
+
+
 def entity_kind(value: Column) -> Column:
     kind = F.when(value.contains("@"), "email")
     for name in ("card", "ip", "phone"):
@@ -218,7 +231,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Null texts stay null.  Equal texts are worked out once; texts without
     personal data are never moved.
     """
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
+    has = has_personal_data(F.col("text"))
     plain = docs.filter(~has).withColumn("replaced", F.lit(0))
     digest = F.md5("text")
     found = F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "value")

@@ -2,7 +2,9 @@
 
 import re
 
-from orderweave.llm.surrogates import GIVEN_NAMES, replace_personal_data
+from pyspark.sql import functions as F
+
+from orderweave.llm.surrogates import ANY, GIVEN_NAMES, PATTERNS, has_personal_data, replace_personal_data
 
 
 def test_titles_and_phone_numbers_without_separators(spark):
@@ -18,3 +20,21 @@ def test_no_given_name_stands_for_itself(spark):
     docs = spark.createDataFrame([(i, f"{name} Smith" if name.isascii() else f"{name} Иванов") for i, name in enumerate(names)], "doc_id int, text string")
     got = {r.doc_id: r.text.split()[0] for r in replace_personal_data(docs, "change this key for each release").collect()}
     assert all(got[i] != name for i, name in enumerate(names)) and len(set(got.values())) == len(names)
+
+
+def test_every_kind_alone_marks_a_text(spark):
+    """Texts are searched for one kind after the other; all persons, numbers and addresses are made up for the test."""
+    marked = [
+        "to a.b+c@mail.example.com", "x@@y@z.org", "4000 1234 5678 9010", "10.0.0.1", "(626) 555-5759", "+14155550123",
+        "06 12 34 56 78", "Dr Rossi", "Señora Pérez", "Anna-Anna Smith", "\nИван Петров", "1@ Anna Smith",
+    ]
+    plain = ["", "@", "a@b", "mail at x.org", "1.2.3", "1.2.3.4.5", "12345 678", "dr Rossi", "McAnna Smith", "Anna", "ИИван Петров", None]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate([*marked, *plain])], "doc_id int, text string")
+    both = docs.select("doc_id", has_personal_data(F.col("text")).alias("has"), F.coalesce(F.col("text").rlike(ANY), F.lit(False)).alias("any"))
+    assert {r.doc_id for r in both.filter("has").collect()} == {r.doc_id for r in both.filter("any").collect()} == set(range(len(marked)))
+    replaced = replace_personal_data(docs, "key")
+    rows = {r.doc_id: r for r in replaced.collect()}
+    assert len(rows) == len(marked) + len(plain) and all(rows[i].replaced > 0 for i in range(len(marked)))
+    assert [rows[i + len(marked)].text for i in range(len(plain))] == plain
+    plan = re.sub(r"#\d+", "", replaced._jdf.queryExecution().optimizedPlan().toString())
+    assert f"RLIKE(text, {PATTERNS['phone']}" in plan and f"RLIKE(text, {ANY}" not in plan
