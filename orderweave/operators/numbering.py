Find id gaps with one shuffle of the ids

Symptom: id_gaps wrote three times and read five times as many shuffle bytes as its tables hold.
Evidence: the ids were shuffled four times, to look up the id right above and right below each in joins and to bring both sides together.
Fix: ids are dealt out once, by tenant and range of 1024 indexes, and each is compared with the one before it; a range also gets the last id of the range before it, so gaps across a border are found.
Effect: at 1 GB of input CPU 1218 -> 277 s, shuffle 1.64 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 6035 -> 984 s, shuffle 9.86 -> 1.01 GB, spill 0.00 -> 0.72 GB, read 2.14 -> 1.07 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1040 -> 1242 MB; with hot keys, at 1 GB of input CPU 1256 -> 293 s, shuffle 1.64 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderweave.functions.serial import capacity, decode_serial, encode_serial, is_serial
-from orderweave.operators.ordering import running_total, sequential_index
+from orderweave.operators.ordering import running_total, sequential_index, value_range
 
 ID_ISSUE = "EAI-4002"
 ID_EXHAUSTED = "EAI-4003"
@@ -109,27 +109,26 @@ def audit_serial_ids(order_tb: DataFrame, shipment_tb: DataFrame) -> DataFrame:
 def id_gaps(audited: DataFrame) -> DataFrame:
     """Gaps between neighbouring well-formed indexes per (id_kind, tenant_key).
 
-    A gap starts at an index whose successor is absent and ends at the next
-    index whose predecessor is absent.  Both sides are found with equi-joins
-    on nearly unique keys, and only the gap boundaries, far fewer than the
-    ids, are ranked to pair them, so no tenant's ids meet in one task.
+    The ids are shuffled once, by tenant and range of indexes, and each is
+    compared with the one before it.  So that gaps across the border of a range
+    are found too, every range also gets the last id of the range before it.
+    Only the ranges, far fewer than the ids, are ranked for that, so no tenant's
+    ids meet in one task.  Ids without a tenant have no neighbours.
     """
     keys = ["id_kind", "tenant_key"]
-    ids = (
-        audited.where(~F.col("malformed"))
-        .groupBy(*keys, "id_index")
-        .agg(F.min("id").alias("id"))
-    )
-    succ = ids.select(*keys, (F.col("id_index") - 1).alias("id_index"))
-    pred = ids.select(*keys, (F.col("id_index") + 1).alias("id_index"))
-    lows = ids.join(succ, [*keys, "id_index"], "left_anti")  # no id right above
-    highs = ids.join(pred, [*keys, "id_index"], "left_anti")  # no id right below
-    lows = sequential_index(lows, keys, ["id_index"], name="k")
-    highs = sequential_index(highs, keys, ["id_index"], name="k").withColumn("k", F.col("k") - 1)
-    pairs = lows.alias("lo").join(highs.alias("hi"), [*keys, "k"], "inner")
-    return pairs.select(
-        *keys,
-        F.col("lo.id").alias("gap_after_id"),
-        F.col("hi.id").alias("next_id"),
-        (F.col("hi.id_index") - F.col("lo.id_index") - 1).alias("missing"),
+    ids = audited.where(~F.col("malformed") & F.col("id_kind").isNotNull() & F.col("tenant_key").isNotNull())
+    ids = ids.select(*keys, "id_index", value_range(ids, F.col("id_index")).alias("range"))
+
+    ranges = ids.groupBy(*keys, "range").agg(F.max("id_index").alias("last"))
+    ranked = sequential_index(ranges, keys, ["last"], name="k")
+    # the last id of range k goes to range k + 1
+    none, k = F.lit(None).cast("bigint"), F.col("k")
+    sides = F.stack(F.lit(2), k + 1, F.col("last"), none, k, none, F.col("range")).alias("k", "id_index", "range")
+    carried = ranked.select(*keys, sides).groupBy(*keys, "k").agg(F.max("id_index").alias("id_index"), F.max("range").alias("range"))
+    carried = carried.where(F.col("id_index").isNotNull() & F.col("range").isNotNull()).drop("k")
+
+    before = F.lag("id_index").over(Window.partitionBy(*keys, "range").orderBy("id_index"))
+    missing = F.col("id_index") - F.col("before") - 1
+    return ids.unionByName(carried).withColumn("before", before).where(missing > 0).select(
+        *keys, encode_serial("before").alias("gap_after_id"), encode_serial("id_index").alias("next_id"), missing.alias("missing")
     )

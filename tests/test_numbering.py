@@ -1,6 +1,7 @@
 """Consecutive numbering: exact, independent of partitioning, and never one task per group."""
 
 import random
+import re
 import tempfile
 
 import pytest
@@ -105,3 +106,37 @@ def test_gaps_are_found_among_many_ids(spark):
     )
     gaps = id_gaps(ids)
     assert gaps.agg(F.count("*"), F.min("missing"), F.max("missing")).first() == (299_999, 1, 1)
+
+
+def _stored(spark, rows):
+    """Ids as the audit gives them, with rows (id_kind, tenant_key, id)."""
+    table = spark.createDataFrame(rows, "id_kind string, tenant_key string, id string")
+    return table.select("*", decode_serial("id").alias("id_index"), (~is_serial("id")).alias("malformed"))
+
+
+def test_gaps_match_a_sort_of_each_tenant(spark):
+    """Ids next to range borders, ids stored twice, single ids, malformed ids and rows without a tenant or an id."""
+    rnd = random.Random(3)
+    text = lambda i: f"{chr(65 + i // 10**9)}{i % 10**9:09d}"
+    held = {
+        ("order", "even"): range(0, 5000),
+        ("order", "holes"): [i for i in range(5000) if rnd.random() < 0.9],
+        ("shipment", "holes"): [1023, 1024, 2047, 2049, 3071, 3072, 10**9 - 1, 10**9, 10**9 + 2, 26 * 10**9 - 1],
+        ("order", "one"): [77],
+        ("order", ""): [5, 9],
+    }
+    rows = [(*key, text(i)) for key, ids in held.items() for i in ids]
+    rows += rows[::3] + [("order", None, text(i)) for i in (1, 5)] + [("order", "one", x) for x in ("a000000001", "", "A00000001", None)]
+    want = {(*key, text(a), text(b), b - a - 1) for key, ids in held.items() for a, b in zip(ids, [*ids][1:]) if b - a > 1}
+    gaps = [tuple(r) for r in id_gaps(_stored(spark, rows)).collect()]
+    assert len(gaps) == len(want) and set(gaps) == want
+    assert id_gaps(_stored(spark, rows).limit(0)).count() == 0
+
+
+def test_gaps_shuffle_ids_by_range_only(spark):
+    """Only one shuffle moves every id; the others move one row per range."""
+    ids = _stored(spark, [("order", "T", f"A{i:09d}") for i in range(5000)])
+    plan = re.sub(r"#\d+L?", "", id_gaps(ids)._jdf.queryExecution().executedPlan().toString())
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert shuffled_by and not any("id_index" in keys for keys in shuffled_by)
+    assert len(re.findall(r"Window \[lag\(id_index", plan)) == 1
