Check the rules of order records once per intake run

Symptom: receipt_name_collisions, like every job that needs order rows, spent most of its CPU time on the same checks of headers and items.
Evidence: each matching of headers and items ran the rules and the search for repeated headers over all records for both sides; the plan of this job held 61 sorts and 37 sort-merge joins.
Fix: the outcome of these checks is written once, as one short row per message, and every matching starts from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 944 -> 747 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 845 -> 312 MB; at 6 GB of input CPU 3446 -> 2170 s, shuffle 2.05 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 914 -> 593 MB; with hot keys, at 1 GB of input CPU 968 -> 664 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 845 -> 312 MB.

@@ -150,13 +150,22 @@ class Intake:
     def duplicates(self) -> DataFrame:
         return validation.duplicate_headers(self.headers, self.items)
 
+    @cached_property
+    def structure_checks(self) -> DataFrame:
+        """msg_id of every shredded message and its error from parsing, rules or duplicate headers (null: sound).
+
+        Written once, as one short row per message: every matching of headers
+        and items starts from it and would repeat the checks of all records.
+        """
+        viol = self.violations.select("msg_id").distinct().withColumn("e_rules", F.lit(validation.VALIDATION))
+        dup = self.duplicates.select("msg_id", F.lit(validation.MAPPING).alias("e_dup"))
+        checked = self.parse_outcomes.join(viol, "msg_id", "left").join(dup, "msg_id", "left")
+        return self._materialize(checked.select("msg_id", F.coalesce("parse_error", "e_rules", "e_dup").alias("e_structure")))
+
     @cached_property
     def structurally_sound(self) -> DataFrame:
         """msg_id of parsed messages with no violation and no duplicate header."""
-        ok = self.parse_outcomes.where(F.col("parse_error").isNull()).select("msg_id")
-        return ok.join(self.violations.select("msg_id"), "msg_id", "left_anti").join(
-            self.duplicates.select("msg_id"), "msg_id", "left_anti"
-        )
+        return self.structure_checks.where(F.col("e_structure").isNull()).select("msg_id")
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -186,18 +195,13 @@ class Intake:
     def outcomes(self) -> DataFrame:
         """msg_id, tenant_key, occurred_at and the deciding error code (null: passed)."""
         d = self.decoded.select("msg_id", "tenant_key", "occurred_at", F.col("error_code").alias("e_decode"))
-        parse = self.parse_outcomes.select("msg_id", F.col("parse_error").alias("e_parse"))
-        viol = self.violations.select("msg_id").distinct().withColumn("e_rules", F.lit(validation.VALIDATION))
-        dup = self.duplicates.select("msg_id", F.lit(validation.MAPPING).alias("e_dup"))
         rcpt = self.receipt_checks.select("msg_id", F.col("error_code").alias("e_receipt"))
         owner = self.tenants.select(
             "tenant_key", receipts.owner_problem(F.col("owner_name")).alias("_problem"), F.lit(True).alias("_known")
         )
         counters = self.order_counters.select("tenant_key", F.col("error_code").alias("e_counter"))
         joined = (
-            d.join(parse, "msg_id", "left")
-            .join(viol, "msg_id", "left")
-            .join(dup, "msg_id", "left")
+            d.join(self.structure_checks, "msg_id", "left")
             .join(rcpt, "msg_id", "left")
             .join(owner, "tenant_key", "left")
             .join(counters, "tenant_key", "left")
@@ -208,9 +212,7 @@ class Intake:
         )
         error = F.coalesce(
             "e_decode",
-            "e_parse",
-            "e_rules",
-            "e_dup",
+            "e_structure",
             "e_receipt",
             owner_error,
             F.when(F.col("e_counter") == numbering.ID_ISSUE, F.col("e_counter")),

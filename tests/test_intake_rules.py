@@ -181,3 +181,14 @@ def test_receipt_file_bytes_and_name(spark):
     expected = "A000000000^U1^I2^TENANT01^김^Seoul 1^Pen^1000\nA000000001^U1^I1^TENANT01^김^Seoul 1^Pen^010\n"
     assert bytes(rec.content) == expected.encode("euc_kr")
     assert rec.size == len(expected.encode("euc_kr"))
+
+
+def test_rules_are_checked_once_however_often_records_are_matched(spark):
+    bad = header("U1", name=None) + item("U1")
+    twice = header("U1") + header("U1") + item("U1")
+    i = intake_of(spark, [("good", header("U1") + item("U1")), ("bad", bad), ("twice", twice), ("both", bad + twice), ("cut", "<HEADER>"), ("none", "")])
+    plan = i.matched._jdf.queryExecution().optimizedPlan().toString()
+    assert "V-01" not in plan  # the matching reads the outcome of the rules and doesn't check them again
+    assert [r.msg_id for r in i.matched.collect()] == ["good"]
+    errors = {r.msg_id: r.error_code for r in i.results.collect()}
+    assert errors == {"good": None, "bad": "EAI-1001", "twice": "EAI-1002", "both": "EAI-1001", "cut": "EAI-1003", "none": "EAI-1003"}
