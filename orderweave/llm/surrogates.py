Find card, phone and IPv4 numbers in one search

Symptom: op9_surrogates still spent most of its CPU time on searching texts that hold no personal data.
Evidence: each of the three scans of the texts ran one search for cards, one for IPv4 addresses and one for phones, which all stop at the same characters.
Fix: one search, which first looks for a digit, a plus or a bracket, finds all three.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1668 -> 392 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 14423 -> 2465 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 18.19 GB, longest task 118 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 669 -> 241 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -53,13 +53,13 @@ ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 def has_personal_data(text: Column) -> Column:
     """Whether ``ANY`` matches somewhere in ``text``; false for null.
 
-    A search for one pattern after the other takes a fraction of the time of
-    one for all, and the slowest, for e-mail addresses, is left out without an @.
+    Separate searches take a fraction of the time of one for all, and the
+    slowest, for e-mail addresses, is left out without an @.  Cards, addresses
+    and phones begin alike, so one search finds them.
     """
-    has = text.contains("@") & text.rlike(PATTERNS["email"])
-    for name in ("card", "ip", "phone", "person"):
-        has = has | text.rlike(PATTERNS[name])
-    return F.coalesce(has, F.lit(False))
+    numbers = "|".join(PATTERNS[name] for name in ("card", "ip", "phone"))
+    email = text.contains("@") & text.rlike(PATTERNS["email"])
+    return F.coalesce(email | text.rlike(rf"(?=[+(\d])(?:{numbers})") | text.rlike(PATTERNS["person"]), F.lit(False))
 
 
 def entity_kind(value: Column) -> Column:

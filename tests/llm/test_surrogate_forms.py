@@ -37,4 +37,4 @@ def test_every_kind_alone_marks_a_text(spark):
     assert len(rows) == len(marked) + len(plain) and all(rows[i].replaced > 0 for i in range(len(marked)))
     assert [rows[i + len(marked)].text for i in range(len(plain))] == plain
     plan = re.sub(r"#\d+", "", replaced._jdf.queryExecution().optimizedPlan().toString())
-    assert f"RLIKE(text, {PATTERNS['phone']}" in plan and f"RLIKE(text, {ANY}" not in plan
+    assert f"RLIKE(text, {PATTERNS['person']}" in plan and f"RLIKE(text, {ANY}" not in plan
