Digest a text once for all its places with personal data

Symptom: op9_surrogates took CPU time that grew with the length of a text times the number of its phone numbers, names and addresses.
Evidence: the plan computed the MD5 of the text after the places had been listed, so once for every place.
Fix: the digest is computed first and goes along with the places.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1668 -> 392 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 47 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 14423 -> 2465 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 18.19 -> 18.19 GB, longest task 118 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 669 -> 241 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -225,6 +225,13 @@ def surrogates_of_mentions(mentions: DataFrame, key: str) -> DataFrame:
     return drawn.select(F.col("mention").alias("value"), F.concat("title", F.array_join("parts.surrogate", " ")).alias("surrogate"))
 
 
+def places_of(docs: DataFrame) -> DataFrame:
+    """(digest, place, value) for every place with personal data in the distinct texts of ``docs``."""
+    found = F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "value")
+    # the digest comes first, or it would be worked out anew for every place of a text
+    return docs.select(F.md5("text").alias("digest"), "text").select("digest", found).distinct()
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and a column ``replaced``: how many places were.
 
@@ -234,9 +241,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     has = has_personal_data(F.col("text"))
     plain = docs.filter(~has).withColumn("replaced", F.lit(0))
     digest = F.md5("text")
-    found = F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("place", "value")
-    places = docs.filter(has).select(digest.alias("digest"), found).distinct()
-    places = materialize(places, "places")
+    places = materialize(places_of(docs.filter(has)), "places")
     values = places.select("value").distinct().withColumn("kind", entity_kind(F.col("value")))
     given = surrogates_of_mentions(values, key)
     filled = places.join(given, "value").groupBy("digest").agg(

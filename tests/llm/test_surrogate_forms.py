@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from orderweave.llm.surrogates import ANY, GIVEN_NAMES, PATTERNS, has_personal_data, replace_personal_data
+from orderweave.llm.surrogates import ANY, GIVEN_NAMES, PATTERNS, has_personal_data, places_of, replace_personal_data
 
 
 def test_titles_and_phone_numbers_without_separators(spark):
@@ -38,3 +38,12 @@ def test_every_kind_alone_marks_a_text(spark):
     assert [rows[i + len(marked)].text for i in range(len(plain))] == plain
     plan = re.sub(r"#\d+", "", replaced._jdf.queryExecution().optimizedPlan().toString())
     assert f"RLIKE(text, {PATTERNS['person']}" in plan and f"RLIKE(text, {ANY}" not in plan
+
+
+def test_a_text_is_digested_once_for_all_its_places(spark):
+    """All numbers are made up for the test."""
+    docs = spark.createDataFrame([(1, "10.0.0.1 10.0.0.2"), (2, "10.0.0.1 10.0.0.2"), (3, ""), (4, None)], "doc_id int, text string")
+    places = places_of(docs)
+    plan = places._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate posexplode") < plan.index("md5(")  # the steps of a plan run from below
+    assert sorted((r.place, r.value) for r in places.collect()) == [(0, "10.0.0.1"), (1, "10.0.0.2")]
